@@ -56,3 +56,23 @@ def test_job_matches_reference_sql(spark, name, job, statement, scale):
 
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(job(spark, base), base, statement)
+
+
+from cumulus.plans import load_jobs
+
+LOAD_CASES = [
+    ("load_county_reports", load_jobs.load_county_reports, load_jobs.LOAD_COUNTY_REPORTS_SQL),
+    ("load_state_reports", load_jobs.load_state_reports, load_jobs.LOAD_STATE_REPORTS_SQL),
+    ("load_mask_survey", load_jobs.load_mask_survey, load_jobs.LOAD_MASK_SURVEY_SQL),
+    ("load_college_reports", load_jobs.load_college_reports, load_jobs.LOAD_COLLEGE_REPORTS_SQL),
+    ("load_facility_reports", load_jobs.load_facility_reports, load_jobs.LOAD_FACILITY_REPORTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,statement", LOAD_CASES, ids=[c[0] for c in LOAD_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_loader_matches_reference_sql(spark, name, job, statement, scale):
+    import os
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(job(spark, base), base, statement)
