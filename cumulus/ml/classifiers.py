@@ -340,7 +340,7 @@ def linear_svm(c: float = 0.025) -> MLlibClassifier:
     """Hinge loss with penalty C: MLlib's regParam = 1 / (C n), features unscaled."""
     return MLlibClassifier(
         "Linear SVM",
-        lambda n, d: LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=200),
+        lambda n, d: LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=100, tol=1e-4),
     )
 
 
@@ -348,7 +348,7 @@ def rbf_svm(gamma: float = 2.0, c: float = 1.0, n_components: int = 256) -> MLli
     """Kernel SVM approximated by a linear SVM on random Fourier features (seed 42)."""
     return MLlibClassifier(
         "RBF SVM",
-        lambda n, d: LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=200),
+        lambda n, d: LinearSVC(featuresCol="fv", labelCol="label", regParam=1.0 / (c * n), standardization=False, maxIter=100, tol=1e-4),
         random_fourier_features(gamma, n_components),
     )
 
