@@ -28,6 +28,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
@@ -218,10 +219,11 @@ class GaussianNaiveBayes:
 class QuadraticDiscriminant:
     """One full-covariance Gaussian per class.
 
-    Sample covariances come from Spark aggregates; the driver inverts one
-    d x d matrix per class. With few rows per class the covariance is
-    singular, so ``ridge`` times the mean feature variance of all training
-    rows is added to its diagonal.
+    Class means, variances and correlations come from MLlib's Summarizer and
+    Correlation (tree aggregates over the rows); the driver forms each class's
+    sample covariance and inverts one d x d matrix per class. With few rows
+    per class the covariance is singular, so ``ridge`` times the mean feature
+    variance of all training rows is added to its diagonal.
     """
 
     name: str = "QDA"
@@ -229,24 +231,33 @@ class QuadraticDiscriminant:
 
     def fit(self, train: DataFrame, key: str = "state") -> ClassScoreModel:
         d = _n_features(train)
-        pairs = [(i, j) for i in range(d) for j in range(i, d)]
-        aggs = [F.count(F.lit(1)).alias("n")]
-        aggs += [F.avg(_x(i)).alias(f"m{i}") for i in range(d)]
-        aggs += [F.covar_samp(_x(i), _x(j)).alias(f"c{i}_{j}") for i, j in pairs]
-        per_class = train.groupBy("label").agg(*aggs).collect()
-        overall = train.agg(*[F.var_samp(_x(i)).alias(f"v{i}") for i in range(d)]).collect()[0]
-        mean_var = float(np.nanmean([overall[f"v{i}"] if overall[f"v{i}"] is not None else np.nan for i in range(d)] or [0.0]))
-        lam = self.ridge * (mean_var if np.isfinite(mean_var) and mean_var > 0 else 1.0)
+        vec = as_vectors(train)
+        overall = vec.select(Summarizer.metrics("variance").summary(F.col("fv")).alias("s")).collect()[0]["s"]
+        variances = np.nan_to_num(np.asarray(overall["variance"].toArray(), dtype=float), nan=0.0)
+        mean_var = float(variances.mean()) if variances.size else 0.0
+        lam = self.ridge * (mean_var if mean_var > 0 else 1.0)
+        per_class = []
+        for c in sorted(_classes(train)):
+            part = vec.where(F.col("label") == c)
+            summ = part.select(
+                Summarizer.metrics("mean", "variance", "count").summary(F.col("fv")).alias("s")
+            ).collect()[0]["s"]
+            n_c = int(summ["count"])
+            mean = np.asarray(summ["mean"].toArray(), dtype=float)
+            sd = np.sqrt(np.nan_to_num(np.asarray(summ["variance"].toArray(), dtype=float), nan=0.0))
+            if n_c > 1:
+                corr = np.asarray(Correlation.corr(part, "fv").collect()[0][0].toArray(), dtype=float)
+                cov = np.nan_to_num(corr, nan=0.0) * np.outer(sd, sd)
+                np.fill_diagonal(cov, sd**2)
+            else:
+                cov = np.zeros((d, d))
+            per_class.append({"label": c, "n": n_c, "mean": mean, "cov": cov})
         total = sum(r["n"] for r in per_class)
         scores, params = {}, {"ridge": lam, "classes": {}}
         for r in per_class:
             c = int(r["label"])
-            m = np.array([float(r[f"m{i}"]) for i in range(d)])
-            s = np.zeros((d, d))
-            for i, j in pairs:
-                v = r[f"c{i}_{j}"]
-                v = 0.0 if v is None or not np.isfinite(v) else float(v)
-                s[i, j] = s[j, i] = v
+            m = r["mean"]
+            s = r["cov"]
             s = s + lam * np.eye(d)
             sign, logdet = np.linalg.slogdet(s)
             p = np.linalg.inv(s)
@@ -497,6 +508,8 @@ class AdaBoost:
             )
             if (t + 1) % self.checkpoint_every == 0:
                 data = data.checkpoint(eager=True)
+            else:
+                data = data.persist()
         return AdaBoostModel(self.name, stumps, key)
 
 
