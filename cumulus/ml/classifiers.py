@@ -14,9 +14,9 @@ covariances, tree splits, weights) reach the driver. Input rows carry
 * Linear SVM, decision tree, random forest, perceptron network: MLlib.
 * RBF SVM and Gaussian process: stated approximations through seeded random
   Fourier features (Rahimi and Recht, 2007) and a linear MLlib model.
-* AdaBoost: discrete boosting of MLlib depth-1 trees over a weight column;
-  each stump is read back as (feature, threshold) and applied as a column
-  expression; the weighted rows are checkpointed every few rounds.
+* AdaBoost: discrete boosting of one-split trees over a weight column; each
+  round's split search is a single grouped aggregate of weighted class
+  histograms, and each stump is applied as a column expression.
 """
 
 from __future__ import annotations
@@ -301,11 +301,17 @@ class MLlibModel(FittedModel):
 
 @dataclass
 class MLlibClassifier:
-    """Wraps an MLlib estimator built from the training size ``n`` and feature count ``d``."""
+    """Wraps an MLlib estimator built from the training size ``n`` and feature count ``d``.
+
+    Iterative solvers run one job per iteration, so the training rows are
+    persisted once and held in partitions sized to the data
+    (``rows_per_partition``), not spread over every core when they are few.
+    """
 
     name: str
     make: Callable[[int, int], object]
     feature_map: Callable[[int], tuple[Callable[[DataFrame], DataFrame], dict]] | None = None
+    rows_per_partition: int = 50000
 
     def fit(self, train: DataFrame, key: str = "state") -> MLlibModel:
         n = train.count()
@@ -316,7 +322,12 @@ class MLlibClassifier:
         if self.feature_map is not None:
             transform, extra = self.feature_map(d)
         x = transform(train) if transform else train
-        model = self.make(n, d).fit(as_vectors(x))
+        parts = max(1, math.ceil(n / self.rows_per_partition))
+        fitted_on = as_vectors(x).coalesce(parts).persist()
+        try:
+            model = self.make(n, d).fit(fitted_on)
+        finally:
+            fitted_on.unpersist()
         return MLlibModel(self.name, model, transform, key, extra)
 
 
@@ -426,17 +437,76 @@ class Stump:
         return p
 
 
-def _stump_from(model) -> tuple[int | None, float | None, float, float]:
-    root = model._java_obj.rootNode()
-    if root.getClass().getSimpleName() == "LeafNode":
-        return None, None, float(root.prediction()), float(root.prediction())
-    sp = root.split()
-    return (
-        int(sp.featureIndex()),
-        float(sp.threshold()),
-        float(root.leftChild().prediction()),
-        float(root.rightChild().prediction()),
-    )
+def candidate_thresholds(train: DataFrame, d: int, max_bins: int = 32) -> list[np.ndarray]:
+    """Split candidates per feature: midpoints between consecutive distinct
+    approximate quantiles (``max_bins`` of them, min and max included).
+
+    With at most ``max_bins`` training rows every distinct value is a
+    quantile, so the candidates are all midpoints between neighbouring values;
+    beyond that the feature is binned, as tree learners do at scale. One
+    aggregate over the training rows; the result is d x max_bins numbers.
+    """
+    probs = [k / max_bins for k in range(max_bins + 1)]
+    long = train.select(F.posexplode("features").alias("j", "x"))
+    rows = long.groupBy("j").agg(F.percentile_approx("x", probs, 10000).alias("q")).collect()
+    cands = [np.array([]) for _ in range(d)]
+    for r in rows:
+        v = np.unique(np.asarray(r["q"], dtype=float))
+        cands[int(r["j"])] = (v[:-1] + v[1:]) / 2.0 if v.size > 1 else np.array([])
+    return cands
+
+
+def _bin_column(cands: list[np.ndarray]) -> Column:
+    """Per exploded (j, x): the number of feature j's candidates below x."""
+    arrays = F.array(*[F.array(*[F.lit(float(t)) for t in c]).cast("array<double>") for c in cands])
+    return F.size(F.filter(F.element_at(arrays, F.col("j") + 1), lambda t: t < F.col("x")))
+
+
+def best_stump(hist: list, cands: list[np.ndarray]) -> tuple[int | None, float | None, float, float, float]:
+    """Gini-best single split from weighted class histograms per (feature, bin).
+
+    ``hist`` rows carry j, b (bin), p (weight of label 1) and q (weight of
+    label 0). Rows with bin < k fall left of candidate k. Returns feature,
+    threshold, left and right predictions and the weighted error.
+    """
+    total_p = total_q = 0.0
+    per_feature: dict[int, dict[int, tuple[float, float]]] = {}
+    for r in hist:
+        per_feature.setdefault(int(r["j"]), {})[int(r["b"])] = (float(r["p"] or 0.0), float(r["q"] or 0.0))
+    any_j = next(iter(per_feature.values()), {})
+    total_p = sum(v[0] for v in any_j.values())
+    total_q = sum(v[1] for v in any_j.values())
+    total = total_p + total_q
+
+    def gini(p: float, q: float) -> float:
+        w = p + q
+        return 0.0 if w <= 0 else w * (1.0 - (p / w) ** 2 - (q / w) ** 2)
+
+    best = (gini(total_p, total_q), None, None, 1.0 if total_p > total_q else 0.0, 1.0 if total_p > total_q else 0.0)
+    for j in sorted(per_feature):
+        bins = per_feature[j]
+        lp = lq = 0.0
+        for k, thr in enumerate(cands[j], start=1):
+            p_k, q_k = bins.get(k - 1, (0.0, 0.0))
+            lp, lq = lp + p_k, lq + q_k
+            rp, rq = total_p - lp, total_q - lq
+            if lp + lq <= 0 or rp + rq <= 0:
+                continue
+            g = gini(lp, lq) + gini(rp, rq)
+            if g < best[0] - 1e-12:
+                best = (g, j, float(thr), 1.0 if lp > lq else 0.0, 1.0 if rp > rq else 0.0)
+    _, j, thr, left, right = best
+    if j is None:
+        err = (total_q if left == 1.0 else total_p) / total if total > 0 else 0.0
+    else:
+        lp = lq = 0.0
+        for k in range(0, int(np.searchsorted(cands[j], thr)) + 1):
+            p_k, q_k = per_feature[j].get(k, (0.0, 0.0))
+            lp, lq = lp + p_k, lq + q_k
+        rp, rq = total_p - lp, total_q - lq
+        miss = (lq if left == 1.0 else lp) + (rq if right == 1.0 else rp)
+        err = miss / total if total > 0 else 0.0
+    return j, thr, left, right, err
 
 
 @dataclass
@@ -466,35 +536,48 @@ class AdaBoost:
 
     Round t fits a stump under weights w, takes its weighted error e, gives it
     weight ln((1 - e) / e) and multiplies the weights of misclassified rows by
-    (1 - e) / e, renormalising. It stops early on e = 0 (that stump alone,
-    weight 1) or e >= 1/2 (the stump is dropped, or kept alone if it is the
-    first).
+    (1 - e) / e, renormalising. It stops early on e = 0 (that stump with
+    weight 1 ends the ensemble) or e >= 1/2 (the stump is dropped, or kept
+    alone if it is the first).
+
+    Each round is one aggregate: weighted label sums per (feature, bin) over
+    fixed split candidates, from which the driver picks the Gini-best split
+    among at most d x max_bins model-sized rows. The weights are persisted
+    each round and checkpointed every few rounds to bound the lineage.
     """
 
     name: str = "AdaBoost"
     rounds: int = 50
     checkpoint_every: int = 5
+    max_bins: int = 32
 
     def fit(self, train: DataFrame, key: str = "state") -> AdaBoostModel:
         n = train.count()
         if n == 0:
             raise ValueError("AdaBoost: no training rows")
-        data = as_vectors(train.select(key, "features", "label")).withColumn("w", F.lit(1.0 / n))
+        d = _n_features(train)
+        cands = candidate_thresholds(train, d, self.max_bins)
+        bins = _bin_column(cands)
+        data = train.select(key, "features", "label").withColumn("w", F.lit(1.0 / n))
         stumps: list[Stump] = []
+        previous = None
         for t in range(self.rounds):
-            tree = DecisionTreeClassifier(
-                featuresCol="fv", labelCol="label", weightCol="w", maxDepth=1, seed=SEED + t
-            ).fit(data)
-            f, thr, lp, rp = _stump_from(tree)
-            stump = Stump(f, thr, lp, rp, 1.0)
-            miss = (stump.vote() != F.col("label").cast("double")).cast("double")
-            err = data.agg((F.sum(F.col("w") * miss) / F.sum("w")).alias("e")).collect()[0]["e"] or 0.0
+            long = data.select("label", "w", F.posexplode("features").alias("j", "x"))
+            hist = (
+                long.withColumn("b", bins)
+                .groupBy("j", "b")
+                .agg(
+                    F.sum(F.when(F.col("label") == 1, F.col("w")).otherwise(0.0)).alias("p"),
+                    F.sum(F.when(F.col("label") == 0, F.col("w")).otherwise(0.0)).alias("q"),
+                )
+                .collect()
+            )
+            if previous is not None:
+                previous.unpersist()
+            j, thr, lp, rp, err = best_stump(hist, cands)
+            stump = Stump(j, thr, lp, rp, 1.0)
             if err <= 0.0:
-                if not stumps:
-                    stumps.append(stump)
-                else:
-                    stump.alpha = 1.0
-                    stumps.append(stump)
+                stumps.append(stump)
                 break
             if err >= 0.5:
                 if not stumps:
@@ -503,13 +586,16 @@ class AdaBoost:
             stump.alpha = math.log((1.0 - err) / err)
             stumps.append(stump)
             factor = (1.0 - err) / err
+            miss = stump.vote() != F.col("label").cast("double")
             data = data.withColumn(
-                "w", F.col("w") * F.when(miss > 0, F.lit(factor)).otherwise(F.lit(1.0)) / F.lit(2.0 * (1.0 - err))
+                "w", F.col("w") * F.when(miss, F.lit(factor)).otherwise(F.lit(1.0)) / F.lit(2.0 * (1.0 - err))
             )
             if (t + 1) % self.checkpoint_every == 0:
                 data = data.checkpoint(eager=True)
+                previous = None
             else:
                 data = data.persist()
+                previous = data
         return AdaBoostModel(self.name, stumps, key)
 
 

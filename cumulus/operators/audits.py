@@ -14,9 +14,17 @@ def repeated_county_reports(county_reports: DataFrame) -> DataFrame:
 
     ``distinct_cases = 1`` marks pure repeats, above 1 revisions. Names are
     those of the latest-arriving row of the group.
+
+    Repeated groups are a small share of all (county, date) groups, so a
+    cheap partial count finds them first, and the exact distinct counts run
+    only over the rows of those groups (a semi-join that adaptive execution
+    can broadcast once it has measured the repeated keys).
     """
     keyed = county_reports.select(*county_key(), *county_reports.columns)
-    agg = keyed.groupBy(*KEY_COLS, "date").agg(
+    grp = [*KEY_COLS, "date"]
+    repeated = keyed.groupBy(*grp).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
+    rows = keyed.join(repeated, [keyed[c].eqNullSafe(repeated[c]) for c in grp], "left_semi")
+    agg = rows.groupBy(*grp).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("cases").alias("distinct_cases"),
         F.min("loaded_at").alias("first_loaded"),
@@ -24,7 +32,7 @@ def repeated_county_reports(county_reports: DataFrame) -> DataFrame:
         F.count_distinct("source_file").alias("files"),
         F.max_by(F.struct("state", "county"), "loaded_at").alias("n"),
     )
-    return agg.where(F.col("rows") >= 2).select(
+    return agg.select(
         F.col("k_fips").alias("fips"),
         F.col("n.state").alias("state"),
         F.col("n.county").alias("county"),

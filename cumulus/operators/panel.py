@@ -74,40 +74,6 @@ def current_panel(county_reports: DataFrame) -> DataFrame:
     return keyed_current_panel(county_reports).select(*PANEL_COLUMNS)
 
 
-def latest_reports(rows: DataFrame) -> DataFrame:
-    """Winning report per county key and date, as a grouped aggregate.
-
-    Same choice as ``current_panel``; used to merge a new batch into an
-    existing panel, where rows need not be clustered by county first. The
-    ``max`` of an ordered struct is a partial (map-side) aggregate, so
-    repeats collapse before the shuffle.
-    """
-    best = F.max(
-        F.struct(
-            F.col("loaded_at").alias("a"),
-            F.col("cases").alias("b"),
-            F.col("deaths").alias("c"),
-            F.col("state").alias("d"),
-            F.col("county").alias("e"),
-            F.col("fips").alias("f"),
-        )
-    ).alias("w")
-    return (
-        _with_key(rows.select(*PANEL_COLUMNS))
-        .groupBy(*KEY_COLS, "date")
-        .agg(best)
-        .select(
-            "date",
-            F.col("w.e").alias("county"),
-            F.col("w.d").alias("state"),
-            F.col("w.f").alias("fips"),
-            F.col("w.b").alias("cases"),
-            F.col("w.c").alias("deaths"),
-            F.col("w.a").alias("loaded_at"),
-        )
-    )
-
-
 def county_daily_changes(county_reports: DataFrame) -> DataFrame:
     """Per panel row, the change of cases and deaths since the county's previous report.
 

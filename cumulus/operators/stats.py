@@ -91,31 +91,43 @@ def approx_distinct(df: DataFrame, keys: list[str], value: str, name: str, lg_k:
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns`` (diagonal included).
 
-    Each pair uses the rows where both values are present: ``regr_sxy``,
-    ``regr_sxx`` and ``regr_syy`` skip rows with either value NULL. r is NULL
-    with fewer than two such rows or a constant column. All pairs come from a
-    single aggregate pass; only the k*(k+1)/2 unordered pairs are computed.
+    Each row is fanned out into one (pair, x, y) record per unordered column
+    pair, a fixed k(k+1)/2 records set by the column list, and one grouped
+    aggregate per pair computes ``regr_sxy``, ``regr_sxx`` and ``regr_syy``.
+    Those skip records with either value NULL, so each pair uses its
+    pairwise-complete rows, and they accumulate centred moments, so a
+    constant column gives exactly 0 and r is NULL, as it is with fewer than
+    two complete rows. The plan stays three aggregates wide whatever k is.
     """
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
-    aggs = []
-    for i, j in pairs:
-        a, b = columns[i], columns[j]
-        aggs += [
-            F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{i}_{j}"),
+    k = len(columns)
+    pairs = list(itertools.combinations_with_replacement(range(k), 2))
+    records = F.array(
+        *[
+            F.struct(
+                F.lit(p).alias("pair"),
+                F.col(columns[i]).cast("double").alias("x"),
+                F.col(columns[j]).cast("double").alias("y"),
+            )
+            for p, (i, j) in enumerate(pairs)
         ]
-    stats = x.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        sxy, sxx, syy = F.col(f"sxy_{i}_{j}"), F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}")
-        if i == j:
-            r = F.when(sxx > 0, F.lit(1.0))
-        else:
-            raw = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        entries.append(F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(columns[j]).alias("col_a"), F.lit(columns[i]).alias("col_b"), r.alias("r")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.r")
+    )
+    moments = (
+        df.select(F.inline(records))
+        .groupBy("pair")
+        .agg(
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+        )
+    )
+    names = df.sparkSession.createDataFrame(
+        [(p, columns[i], columns[j]) for p, (i, j) in enumerate(pairs)]
+        + [(p, columns[j], columns[i]) for p, (i, j) in enumerate(pairs) if i != j],
+        "pair int, col_a string, col_b string",
+    )
+    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = (
+        F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sxx") > 0, F.lit(1.0)))
+        .when((F.col("sxx") > 0) & (F.col("syy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    )
+    return names.join(F.broadcast(moments), "pair", "left").select("col_a", "col_b", r.alias("r"))
