@@ -174,7 +174,12 @@ def facility_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def state_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write and return the per-state table of sixteen features and the target."""
+    """Write and return the per-state table of sixteen features and the target.
+
+    Later steps (labels, moments, statistics, models) read this written table:
+    the chain over the county panel runs once, and their lineage starts at a
+    table of one row per state.
+    """
     path = job_dir(spark, "state_feature_table", base_dir)
     write_table(_feature_table(spark, base_dir), path)
     return spark.read.parquet(path)
@@ -187,25 +192,25 @@ def state_features_with_facilities(spark: SparkSession, base_dir: str) -> DataFr
 
 def target_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean and sample stddev of the target over the feature table."""
-    return study.target_moments(_feature_table(spark, base_dir))
+    return study.target_moments(state_feature_table(spark, base_dir))
 
 
 def label_states_above_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return the feature table labelled 1 above the mean target. Flagship."""
     path = job_dir(spark, "labelled_above_mean", base_dir)
-    write_table(study.label_above_mean(_feature_table(spark, base_dir)), path)
+    write_table(study.label_above_mean(state_feature_table(spark, base_dir)), path)
     return spark.read.parquet(path)
 
 
 def labelled_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The above-mean labelled table, computed lazily (not written)."""
-    return study.label_above_mean(_feature_table(spark, base_dir))
+    """The above-mean labelled table over the written feature table (labels not written)."""
+    return study.label_above_mean(state_feature_table(spark, base_dir))
 
 
 def label_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one labelled table per k in (-0.5, 0, 0.5) and return their union."""
     path = job_dir(spark, "label_sweep", base_dir)
-    write_table(study.label_sweep(_feature_table(spark, base_dir)), path, partition_by=["k"])
+    write_table(study.label_sweep(state_feature_table(spark, base_dir)), path, partition_by=["k"])
     written = spark.read.parquet(path)
     return written.select("k", *[c for c in written.columns if c != "k"]).withColumn("k", F.col("k").cast("double"))
 
