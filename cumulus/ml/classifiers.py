@@ -60,7 +60,15 @@ def _classes(train: DataFrame) -> dict[int, int]:
     return {int(r["label"]): int(r["count"]) for r in train.groupBy("label").count().collect()}
 
 
+def _session():
+    """The running session; the active-session lookup is per thread, so fall back to the shared one."""
+    from pyspark.sql import SparkSession
+
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def _save_json(spark, path: str, payload: dict) -> None:
+    spark = spark or _session()
     spark.createDataFrame([(json.dumps(payload),)], "model string").coalesce(1).write.mode("overwrite").text(path)
 
 
@@ -179,9 +187,7 @@ class ClassScoreModel(FittedModel):
         return rows.select(self.key, "label", pred.cast("int").alias("prediction"))
 
     def save(self, path: str) -> None:
-        from pyspark.sql import SparkSession
-
-        _save_json(SparkSession.getActiveSession(), path, self.params)
+        _save_json(None, path, self.params)
 
 
 @dataclass
@@ -294,9 +300,7 @@ class MLlibModel(FittedModel):
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)
         if self.extra:
-            from pyspark.sql import SparkSession
-
-            _save_json(SparkSession.getActiveSession(), f"{path}_features", self.extra)
+            _save_json(None, f"{path}_features", self.extra)
 
 
 @dataclass
@@ -525,9 +529,7 @@ class AdaBoostModel(FittedModel):
         return rows.select(self.key, "label", (self.decision() > 0).cast("int").alias("prediction"))
 
     def save(self, path: str) -> None:
-        from pyspark.sql import SparkSession
-
-        _save_json(SparkSession.getActiveSession(), path, {"stumps": [s.__dict__ for s in self.stumps]})
+        _save_json(None, path, {"stumps": [s.__dict__ for s in self.stumps]})
 
 
 @dataclass

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.ml import classifiers as C
-from cumulus.ml.evaluation import best_per_group, compare, confusion_metrics
+from cumulus.ml.evaluation import best_per_group, compare, confusion_metrics, fit_all
 from cumulus.ml.rows import assemble, split, with_split
 from cumulus.ml.trees import tree_nodes
 from cumulus.operators.features import FEATURE_COLUMNS
@@ -120,26 +120,42 @@ def classifier_scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = split(model_rows(spark, base_dir))
     board, models = compare(C.all_classifiers(), train, test)
     for name, model in models.items():
-        model.save(f"{out}/models/{name.replace(' ', '_').lower()}")
+        model.save(f"{out}/models/{_slug(name)}")
     write_table(board.coalesce(1), f"{out}/scoreboard")
     return spark.read.parquet(f"{out}/scoreboard")
 
 
-def run_sweep(spark: SparkSession, rows: DataFrame, out: str, ks=SWEEP_KS, classifiers=None):
+def _slug(name: str) -> str:
+    return name.replace(" ", "_").lower()
+
+
+def run_sweep(spark: SparkSession, rows: DataFrame, out: str, ks=SWEEP_KS, classifiers=None, parallelism: int = 8):
     """Score the classifiers at each k; save each k's models and write the union of scores.
 
-    Returns (scoreboard, {k: {name: model}}).
+    All (k, classifier) fits are independent and are submitted together (see
+    ``fit_all``); predictions of every fit are scored in one grouped
+    aggregate. Returns (scoreboard, {k: {name: model}}).
     """
-    boards, all_models = [], {}
+    tasks = []
     for k in ks:
         at_k = rows.where(F.col("k") == F.lit(float(k))).drop("k")
         train, test = split(at_k)
-        board, models = compare(classifiers() if classifiers else C.all_classifiers(), train, test)
-        all_models[k] = models
-        for name, model in models.items():
-            model.save(f"{out}/models/k={k}/{name.replace(' ', '_').lower()}")
-        boards.append(board.select(F.lit(float(k)).alias("k"), "*"))
-    write_table(reduce(DataFrame.unionByName, boards).coalesce(1), f"{out}/scoreboard")
+        for clf in classifiers() if classifiers else C.all_classifiers():
+
+            def run(k=k, clf=clf, train=train, test=test):
+                model = clf.fit(train)
+                model.save(f"{out}/models/k={k}/{_slug(clf.name)}")
+                pred = model.predict(test).select(F.lit(float(k)).alias("k"), F.lit(clf.name).alias("clf"), "*")
+                return k, clf.name, model, pred
+
+            tasks.append(run)
+    results = fit_all(tasks, parallelism)
+    all_models: dict = {}
+    for k, name, model, _ in results:
+        all_models.setdefault(k, {})[name] = model
+    union = reduce(DataFrame.unionByName, [pred for *_, pred in results])
+    board = confusion_metrics(union, ["k", "clf"]).select("k", "clf", "accuracy", "precision", "recall", "f1")
+    write_table(board.coalesce(1), f"{out}/scoreboard")
     return spark.read.parquet(f"{out}/scoreboard"), all_models
 
 
