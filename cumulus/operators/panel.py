@@ -1,10 +1,11 @@
 """Panel operators: the current county panel, daily changes and the study target.
 
 A county's identity is its fips code, or ``(state, county)`` where fips is
-NULL (the per-state "Unknown" rows). Every window here is partitioned by an
-entity key (county or state), never global, so one task holds at most one
-entity's series: a bounded number of report dates, however large the table
-or the hottest state grows.
+NULL (the per-state "Unknown" rows). Raw rows are first reduced to one per
+county and date by a partial aggregate; windows then run on that panel,
+partitioned by an entity key (county or state), never global, so one task
+holds at most one entity's series: a bounded number of report dates,
+however large the table, the hottest state or a flood of copies grows.
 """
 
 from __future__ import annotations
@@ -31,45 +32,51 @@ def _with_key(df: DataFrame) -> DataFrame:
     return df.select(*county_key(), *[c for c in df.columns])
 
 
-def _arrival_order(w_partition: list[str]) -> Window:
-    """Within a county key: by date, then the winning report of each date first.
-
-    The winner of a (county, date) is the latest ``loaded_at``; ties go to the
-    larger cases, then the larger deaths (NULL lowest); the larger names break
-    any remaining tie so the choice never depends on row order.
-    """
-    return Window.partitionBy(*w_partition).orderBy(
-        F.col("date").asc(),
-        F.col("loaded_at").desc_nulls_last(),
-        F.col("cases").desc_nulls_last(),
-        F.col("deaths").desc_nulls_last(),
-        F.col("state").desc_nulls_last(),
-        F.col("county").desc_nulls_last(),
-    )
-
-
 def keyed_current_panel(county_reports: DataFrame) -> DataFrame:
     """The current panel with its key columns ``k_fips, k_state, k_county`` kept.
 
-    One window partitioned by county key both picks each date's winning report
-    and leaves rows clustered and sorted by (key, date), so a later window on
-    the same key (daily changes) reuses this shuffle and sort.
+    The winner of a (county, date) is the latest ``loaded_at``; ties go to the
+    larger cases, then the larger deaths (NULL lowest), then the larger names,
+    so the choice never depends on row order. It is the ``max`` of that
+    ordered struct per (county key, date): a partial aggregate, so repeats
+    and revisions of a group collapse inside each map task before the
+    shuffle, and no (county, date), however many copies it has, can load one
+    task with them.
     """
-    w = _arrival_order(KEY_COLS)
-    ranked = _with_key(county_reports.select(*PANEL_COLUMNS)).withColumn(
-        "_prev_date", F.lag("date").over(w)
+    best = F.max(
+        F.struct(
+            F.col("loaded_at").alias("a"),
+            F.col("cases").alias("b"),
+            F.col("deaths").alias("c"),
+            F.col("state").alias("d"),
+            F.col("county").alias("e"),
+            F.col("fips").alias("f"),
+        )
+    ).alias("w")
+    return (
+        _with_key(county_reports.select(*PANEL_COLUMNS))
+        .groupBy(*KEY_COLS, "date")
+        .agg(best)
+        .select(
+            *KEY_COLS,
+            "date",
+            F.col("w.e").alias("county"),
+            F.col("w.d").alias("state"),
+            F.col("w.f").alias("fips"),
+            F.col("w.b").alias("cases"),
+            F.col("w.c").alias("deaths"),
+            F.col("w.a").alias("loaded_at"),
+        )
     )
-    first_of_date = F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("date"))
-    return ranked.where(first_of_date).drop("_prev_date")
 
 
 def current_panel(county_reports: DataFrame) -> DataFrame:
     """Upsert semantics over delivered rows: one row per county key and date.
 
     The latest-arriving report of each county and date wins (see
-    ``_arrival_order``); repeats and year-file overlaps collapse to one row.
-    The result is independent of row order and batching, and merging the same
-    rows again changes nothing.
+    ``keyed_current_panel``); repeats and year-file overlaps collapse to one
+    row. The result is independent of row order and batching, and merging the
+    same rows again changes nothing.
     """
     return keyed_current_panel(county_reports).select(*PANEL_COLUMNS)
 

@@ -39,3 +39,30 @@ def test_windows_are_partitioned(spark):
                 assert "windowspecdefinition(" in line
                 spec = line.split("windowspecdefinition(", 1)[1]
                 assert not spec.startswith("specifiedwindowframe") and not spec.startswith(" ")
+
+
+def test_panel_pre_aggregates_before_its_shuffle(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from cumulus.operators.panel import current_panel
+    from cumulus.sources.readers import read_table
+
+    plan = current_panel(read_table(spark, base, "county_reports"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    partial = [i for i, ln in enumerate(lines) if "partial_max" in ln]
+    exchanges = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning" in ln]
+    assert partial and exchanges
+    assert max(partial) > min(exchanges)
+
+
+def test_flood_of_copies_collapses(spark):
+    from cumulus.operators.panel import current_panel
+    from cumulus.sources.schemas import COUNTY_REPORTS
+    import datetime as dt
+
+    # Made-up rows for the test: one county-date delivered 5,000 times, plus a later revision.
+    t0 = dt.datetime(2021, 1, 2, 6, 0, 0)
+    rows = [(dt.date(2021, 1, 1), "Alder", "Tamarack", 7, 10, 1, "f.csv", t0)] * 5000
+    rows.append((dt.date(2021, 1, 1), "Alder", "Tamarack", 7, 12, None, "f.csv", t0 + dt.timedelta(days=3)))
+    df = spark.createDataFrame(rows, COUNTY_REPORTS).repartition(8)
+    got = current_panel(df).collect()
+    assert len(got) == 1 and got[0].cases == 12 and got[0].deaths is None
