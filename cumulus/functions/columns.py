@@ -22,8 +22,8 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 def ratio_or_zero(num: Column | str, den: Column | str) -> Column:
     """Guarded division: 0.0 on a zero denominator, else ``ratio``.
 
-    A zero denominator wins over a NULL numerator, as in the study's guard
-    ``if den != 0: r = num / den else 0``. A NULL denominator gives NULL.
+    A zero denominator wins over a NULL numerator (the guard is checked
+    first: ``if den != 0: r = num / den else 0``). A NULL denominator gives NULL.
     """
     d = _col(den)
     return F.when(d == 0, F.lit(0.0)).otherwise(ratio(num, d))

@@ -1,4 +1,4 @@
-"""Ten binary classifier families behind one contract: ``fit(train) -> model``,
+"""Ten binary classifier families behind one interface: ``fit(train) -> model``,
 ``model.predict(rows) -> (key, label, prediction)``.
 
 Training and scoring rows stay distributed; only model-sized results (means,

@@ -40,7 +40,8 @@ def college_report(college_reports: DataFrame, state_reports: DataFrame, exact:
     """Five national college figures in one row.
 
     The percent divides the national sum by the largest single state count
-    among the joined rows, as the original report did.
+    among the joined rows, by design: it compares the national total with
+    the biggest single state.
     """
     rows = state_college_join(college_reports, state_reports)
     return _college_report(rows.agg(*_college_figures(exact)), [])
@@ -55,8 +56,8 @@ def college_report_by_state(college_reports: DataFrame, state_reports: DataFrame
 def county_report(county_state_rows: DataFrame, keys: list[str] = ("state", "county")) -> DataFrame:
     """Seven figures per group of county rows joined to their state totals.
 
-    Groups by (state, county) by default; ``keys=['county']`` reproduces the
-    original report, which mixed same-named counties of different states. The
+    Groups by (state, county) by default; ``keys=['county']`` pools
+    same-named counties of different states into one group. The
     figures describe cumulative levels, not daily changes.
     """
     keys = list(keys)

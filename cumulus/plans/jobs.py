@@ -240,7 +240,7 @@ def county_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def county_report_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seven figures per county name across states, as the original report grouped them."""
+    """Seven figures per county name across states (same-named counties of different states pooled)."""
     return reports.county_report(_county_state_rows(spark, base_dir), ["county"])
 
 
