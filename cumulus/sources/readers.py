@@ -52,7 +52,7 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFra
     for field in schema.fields:
         if field.name in present:
             text = F.col(f"`{field.name}`")
-            typed = F.try_cast(text, field.dataType) if field.dataType.typeName() != "string" else text
+            typed = text.try_cast(field.dataType) if field.dataType.typeName() != "string" else text
             cols.append(typed.alias(field.name))
             if field.dataType.typeName() != "string":
                 bad.append(F.when(text.isNotNull() & (F.trim(text) != "") & typed.isNull(), F.lit(field.name)))
