@@ -66,25 +66,37 @@ def run_state_county_sums(
 ) -> DataFrame:
     """Keep per-state daily sums of the current county panel.
 
-    Each batch upserts the panel, then recomputes the sums of the months it
-    touched from the current panel and overwrites those month partitions. A
-    revision therefore replaces the value it revises instead of adding to it.
+    Each batch upserts the panel, then recomputes the sums of only the
+    (state, date) pairs it touched, from the current panel rows of those
+    dates (date filters skip row groups, as panel files are sorted by date),
+    and writes them over the old sums of those pairs; the month partitions of
+    the small sums table are rewritten whole. A revision therefore replaces
+    the value it revises instead of adding to it, and a replayed batch
+    recomputes the same sums.
     """
     checkpoint_root(spark)
     panel_path, sums_path = f"{out_dir}/panel", f"{out_dir}/sums"
+    month = panel_store.PARTITION_COLUMN
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        months = [r[0] for r in batch.select(F.trunc("date", "month")).distinct().collect()]
-        if not months:
+        pairs = batch.select("state", "date").distinct()
+        dates = [r[0] for r in pairs.select("date").distinct().collect()]
+        if not dates:
             return
+        months = sorted({d.replace(day=1) for d in dates})
         panel_store.upsert_panel(s, batch, panel_path)
-        touched = s.read.parquet(panel_path).where(F.col(panel_store.PARTITION_COLUMN).isin(months))
-        sums = state_sums(touched).withColumn(panel_store.PARTITION_COLUMN, F.trunc("date", "month"))
+        current = s.read.parquet(panel_path).where(F.col(month).isin(months) & F.col("date").isin(dates))
+        fresh = state_sums(current.join(pairs, ["state", "date"], "left_semi"))
+        if exists(s, sums_path):
+            kept = s.read.parquet(sums_path).where(F.col(month).isin(months)).drop(month)
+            kept = kept.join(pairs, ["state", "date"], "left_anti")
+            fresh = kept.unionByName(fresh).checkpoint(eager=True)
         (
-            sums.write.mode("overwrite")
+            fresh.withColumn(month, F.trunc("date", "month"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(panel_store.PARTITION_COLUMN)
+            .partitionBy(month)
             .parquet(sums_path)
         )
 
@@ -133,11 +145,13 @@ def revision_entries(rows: DataFrame) -> DataFrame:
 
 
 def run_revision_log(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int = 1, buckets: int = 4
 ) -> DataFrame:
     """Log every row that revises or repeats an earlier-arrived report.
 
-    Arrivals are kept in a table partitioned by (month, batch). Each batch
+    Arrivals are kept in a table partitioned by (month, county bucket, batch),
+    so a batch reads back only the partitions of the county-dates it carries
+    (``buckets`` is fixed for the life of the log). Each batch
     recomputes the entries of the county-dates it touched over all their
     arrivals so far and writes them to its own slot of the log; a late row
     therefore also corrects the entries of rows that arrived before it. The
@@ -151,19 +165,20 @@ def run_revision_log(
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         rows = batch.select(*PANEL_COLUMNS).withColumn("month", F.trunc("date", "month"))
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*county_key()), F.lit(buckets)).cast("int"))
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        months = [r[0] for r in rows.select("month").distinct().collect()]
-        if not months:
+        part = F.concat_ws("/", F.col("month").cast("string"), F.col("bucket").cast("string"))
+        parts = [r[0] for r in rows.select(part).distinct().collect()]
+        if not parts:
             return
         (
-            rows.write.mode("overwrite")
+            rows.repartition("month", "bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch_id")
+            .partitionBy("month", "bucket", "batch_id")
             .parquet(arrivals_path)
         )
-        history = s.read.parquet(arrivals_path).where(
-            F.col("month").isin(months) & (F.col("batch_id") <= batch_id)
-        )
+        history = s.read.parquet(arrivals_path).where(part.isin(parts) & (F.col("batch_id") <= batch_id))
         touched = rows.select(*county_key(), "date").distinct()
         keyed_hist = history.select(*county_key(), *PANEL_COLUMNS)
         relevant = keyed_hist.join(
