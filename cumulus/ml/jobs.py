@@ -193,7 +193,7 @@ tr AS (SELECT * FROM split WHERE NOT is_test),
 te AS (SELECT * FROM split WHERE is_test)
 """
 
-_CHAIN = R._with(*R._FEATURE_CHAIN, R.LABELLED_CTE, _MODEL_ROWS_CTE)
+_CHAIN = R.with_ctes(*R.FEATURE_CHAIN, R.LABELLED_CTE, _MODEL_ROWS_CTE)
 
 ASSEMBLED_ROWS_SQL = _CHAIN + "SELECT state, features, label FROM model_rows"
 

@@ -117,11 +117,12 @@ labelled AS (
 """
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
+    """A WITH clause of the given common table expressions, in order."""
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
 
 
-_FEATURE_CHAIN = (
+FEATURE_CHAIN = (
     STATE_ROWS_CTE,
     COLLEGE_ROWS_CTE,
     CURRENT_PANEL_CTE,
@@ -135,16 +136,16 @@ _FEATURE_CHAIN = (
 
 # Statements, one per job.
 
-MERGE_COUNTY_REVISIONS = _with(CURRENT_PANEL_CTE) + "SELECT * FROM panel"
+MERGE_COUNTY_REVISIONS = with_ctes(CURRENT_PANEL_CTE) + "SELECT * FROM panel"
 
-COUNTY_DAILY_CHANGES = _with(CURRENT_PANEL_CTE, COUNTY_CHANGES_CTE) + "SELECT * FROM county_changes"
+COUNTY_DAILY_CHANGES = with_ctes(CURRENT_PANEL_CTE, COUNTY_CHANGES_CTE) + "SELECT * FROM county_changes"
 
 NEGATIVE_CHANGE_AUDIT = (
-    _with(CURRENT_PANEL_CTE, COUNTY_CHANGES_CTE)
+    with_ctes(CURRENT_PANEL_CTE, COUNTY_CHANGES_CTE)
     + "SELECT * FROM county_changes WHERE new_cases < 0 OR new_deaths < 0"
 )
 
-LATEST_COUNTY_TOTALS = _with(CURRENT_PANEL_CTE) + """
+LATEST_COUNTY_TOTALS = with_ctes(CURRENT_PANEL_CTE) + """
 SELECT fips, arg_max(state, date) AS state, arg_max(county, date) AS county,
        min(date) AS first_date, max(date) AS last_date, count(*) AS days,
        max(cases) AS max_cases, max(deaths) AS max_deaths
@@ -152,7 +153,7 @@ FROM panel
 GROUP BY fips, CASE WHEN fips IS NULL THEN state END, CASE WHEN fips IS NULL THEN county END
 """
 
-GLOBAL_CASE_AGGREGATES = _with(CURRENT_PANEL_CTE) + """
+GLOBAL_CASE_AGGREGATES = with_ctes(CURRENT_PANEL_CTE) + """
 SELECT count(*) AS rows,
   CAST(sum(cases) AS BIGINT) AS sum_cases, min(cases) AS min_cases, max(cases) AS max_cases,
   avg(cases)::DOUBLE AS avg_cases, stddev_samp(cases) AS stddev_cases,
@@ -161,17 +162,17 @@ SELECT count(*) AS rows,
 FROM panel
 """
 
-STATE_DAILY_CHANGES = _with(STATE_ROWS_CTE, STATE_CHANGES_CTE) + "SELECT * FROM state_changes"
+STATE_DAILY_CHANGES = with_ctes(STATE_ROWS_CTE, STATE_CHANGES_CTE) + "SELECT * FROM state_changes"
 
-MEAN_DAILY_DEATHS = _with(STATE_ROWS_CTE, STATE_CHANGES_CTE, TARGET_CTE) + "SELECT * FROM target"
+MEAN_DAILY_DEATHS = with_ctes(STATE_ROWS_CTE, STATE_CHANGES_CTE, TARGET_CTE) + "SELECT * FROM target"
 
-DEATH_CASE_CHANGE_RATIO = _with(STATE_ROWS_CTE, STATE_CHANGES_CTE) + """
+DEATH_CASE_CHANGE_RATIO = with_ctes(STATE_ROWS_CTE, STATE_CHANGES_CTE) + """
 SELECT state, avg(new_deaths)::DOUBLE AS mean_new_deaths, avg(new_cases)::DOUBLE AS mean_new_cases,
   CASE WHEN avg(new_cases) = 0 THEN NULL ELSE avg(new_deaths)::DOUBLE / avg(new_cases) END AS ratio
 FROM state_changes GROUP BY state
 """
 
-STATE_COUNTY_RECONCILIATION = _with(STATE_ROWS_CTE, CURRENT_PANEL_CTE) + """
+STATE_COUNTY_RECONCILIATION = with_ctes(STATE_ROWS_CTE, CURRENT_PANEL_CTE) + """
 SELECT coalesce(a.state, s.state) AS state, coalesce(a.date, s.date) AS date,
   a.counties, a.county_cases, s.cases AS state_cases, s.cases - a.county_cases AS difference
 FROM (SELECT state, date, count(*) AS counties, CAST(sum(cases) AS BIGINT) AS county_cases
@@ -196,7 +197,7 @@ GROUP BY fips, CASE WHEN fips IS NULL THEN state END, CASE WHEN fips IS NULL THE
 HAVING count(*) >= 2
 """
 
-COLLEGE_STATE_MISMATCHES = _with(COLLEGE_ROWS_CTE) + r"""
+COLLEGE_STATE_MISMATCHES = with_ctes(COLLEGE_ROWS_CTE) + r"""
 SELECT c.date, c.state, c.college, c.ipeds_id,
   lower(regexp_replace(c.state, '^\s+|\s+$', '', 'g')) IN (
     SELECT lower(regexp_replace(state, '^\s+|\s+$', '', 'g')) FROM state_reports WHERE state IS NOT NULL
@@ -207,36 +208,36 @@ WHERE c.state NOT IN (SELECT state FROM state_reports WHERE state IS NOT NULL)
 
 DISTINCT_COUNTY_CODES = "SELECT DISTINCT fips FROM county_reports WHERE fips IS NOT NULL"
 
-TABLE_PREVIEW = _with(STATE_ROWS_CTE) + "SELECT * FROM state_rows ORDER BY state, date LIMIT 10"
+TABLE_PREVIEW = with_ctes(STATE_ROWS_CTE) + "SELECT * FROM state_rows ORDER BY state, date LIMIT 10"
 
 SURVEY_SEMI_JOIN = """
 SELECT COUNTYFP AS fips, NEVER, RARELY, SOMETIMES, FREQUENTLY, ALWAYS FROM mask_survey
 WHERE COUNTYFP IN (SELECT fips FROM county_reports WHERE fips IS NOT NULL)
 """
 
-COUNTY_SURVEY_JOIN = _with(CURRENT_PANEL_CTE) + """
+COUNTY_SURVEY_JOIN = with_ctes(CURRENT_PANEL_CTE) + """
 SELECT p.fips, p.date, p.state, p.county, p.cases, p.deaths,
   m.NEVER, m.RARELY, m.SOMETIMES, m.FREQUENTLY, m.ALWAYS
 FROM panel p JOIN mask_survey m ON p.fips = m.COUNTYFP
 """
 
-STATE_COUNTY_JOIN = _with(STATE_ROWS_CTE, CURRENT_PANEL_CTE) + """
+STATE_COUNTY_JOIN = with_ctes(STATE_ROWS_CTE, CURRENT_PANEL_CTE) + """
 SELECT p.fips, p.state, p.county, p.date, p.cases AS county_cases, p.deaths AS county_deaths,
   s.cases AS state_cases, s.deaths AS state_deaths
 FROM panel p JOIN state_rows s ON p.state = s.state AND p.date = s.date
 """
 
-STATE_COLLEGE_JOIN = _with(STATE_ROWS_CTE, COLLEGE_ROWS_CTE) + """
+STATE_COLLEGE_JOIN = with_ctes(STATE_ROWS_CTE, COLLEGE_ROWS_CTE) + """
 SELECT c.date, c.state, c.ipeds_id, c.college, c.cases AS college_cases,
   s.cases AS state_cases, s.deaths AS state_deaths
 FROM college_rows c JOIN state_rows s ON c.state = s.state AND c.date = s.date
 """
 
-COUNTY_SHARES = _with(STATE_ROWS_CTE, CURRENT_PANEL_CTE, COUNTY_STATE_ROWS_CTE, COUNTY_SHARES_CTE) + (
+COUNTY_SHARES = with_ctes(STATE_ROWS_CTE, CURRENT_PANEL_CTE, COUNTY_STATE_ROWS_CTE, COUNTY_SHARES_CTE) + (
     "SELECT * FROM county_shares"
 )
 
-COLLEGE_SHARES = _with(STATE_ROWS_CTE, COLLEGE_ROWS_CTE, COLLEGE_SHARES_CTE) + "SELECT * FROM college_shares"
+COLLEGE_SHARES = with_ctes(STATE_ROWS_CTE, COLLEGE_ROWS_CTE, COLLEGE_SHARES_CTE) + "SELECT * FROM college_shares"
 
 FACILITY_RATES_CTE = """
 facility_rates AS (
@@ -253,7 +254,7 @@ facility_rates AS (
   FROM facility_reports)
 """
 
-FACILITY_RATES = _with(FACILITY_RATES_CTE) + "SELECT * FROM facility_rates"
+FACILITY_RATES = with_ctes(FACILITY_RATES_CTE) + "SELECT * FROM facility_rates"
 
 FACILITY_FEATURES_CTE = """
 facility_feat AS (
@@ -270,27 +271,27 @@ facility_feat AS (
   GROUP BY state)
 """
 
-FACILITY_FEATURES = _with(FACILITY_RATES_CTE, FACILITY_FEATURES_CTE) + "SELECT * FROM facility_feat"
+FACILITY_FEATURES = with_ctes(FACILITY_RATES_CTE, FACILITY_FEATURES_CTE) + "SELECT * FROM facility_feat"
 
-COUNTY_FEATURES = _with(*_FEATURE_CHAIN) + "SELECT * FROM county_feat"
+COUNTY_FEATURES = with_ctes(*FEATURE_CHAIN) + "SELECT * FROM county_feat"
 
-COLLEGE_FEATURES = _with(*_FEATURE_CHAIN) + "SELECT * FROM college_feat"
+COLLEGE_FEATURES = with_ctes(*FEATURE_CHAIN) + "SELECT * FROM college_feat"
 
-STATE_FEATURE_TABLE = _with(*_FEATURE_CHAIN) + "SELECT * FROM ft"
+STATE_FEATURE_TABLE = with_ctes(*FEATURE_CHAIN) + "SELECT * FROM ft"
 
-STATE_FEATURES_WITH_FACILITIES = _with(*_FEATURE_CHAIN, FACILITY_RATES_CTE, FACILITY_FEATURES_CTE) + """
+STATE_FEATURES_WITH_FACILITIES = with_ctes(*FEATURE_CHAIN, FACILITY_RATES_CTE, FACILITY_FEATURES_CTE) + """
 SELECT ft.*, x.avg_perc_pop_cases, x.stddev_perc_pop_cases, x.avg_perc_pop_deaths,
   x.stddev_perc_pop_deaths, x.avg_perc_covid_deaths, x.stddev_perc_covid_deaths
 FROM ft JOIN facility_feat x ON ft.state = x.state
 """
 
-TARGET_MOMENTS = _with(*_FEATURE_CHAIN) + """
+TARGET_MOMENTS = with_ctes(*FEATURE_CHAIN) + """
 SELECT count(deaths) AS n, avg(deaths)::DOUBLE AS mean_deaths, stddev_samp(deaths) AS stddev_deaths FROM ft
 """
 
-LABEL_STATES_ABOVE_MEAN = _with(*_FEATURE_CHAIN, LABELLED_CTE) + "SELECT * FROM labelled"
+LABEL_STATES_ABOVE_MEAN = with_ctes(*FEATURE_CHAIN, LABELLED_CTE) + "SELECT * FROM labelled"
 
-LABEL_THRESHOLD_SWEEP = _with(*_FEATURE_CHAIN) + f"""
+LABEL_THRESHOLD_SWEEP = with_ctes(*FEATURE_CHAIN) + f"""
 , mom AS (SELECT avg(deaths) AS m, stddev_samp(deaths) AS s FROM ft),
 ks AS (SELECT unnest([-0.5, 0.0, 0.5]::DOUBLE[]) AS k),
 th AS (SELECT ks.k, ft.*, CASE WHEN ks.k = 0 THEN mom.m ELSE mom.m + ks.k * mom.s END AS threshold
@@ -306,7 +307,7 @@ cj AS (SELECT c.state, c.college, c.cases AS college_cases, s.cases AS state_cas
        FROM college_rows c JOIN state_rows s ON c.state = s.state AND c.date = s.date)
 """
 
-COLLEGE_REPORT_NATIONAL = _with(STATE_ROWS_CTE, COLLEGE_ROWS_CTE, _COLLEGE_JOINED) + """
+COLLEGE_REPORT_NATIONAL = with_ctes(STATE_ROWS_CTE, COLLEGE_ROWS_CTE, _COLLEGE_JOINED) + """
 SELECT CAST(sum(college_cases) AS BIGINT) AS total_college_cases,
   floor(CASE WHEN max(state_cases) = 0 THEN NULL ELSE sum(college_cases)::DOUBLE / max(state_cases) END
         * 10000 + 0.5) / 10000 * 100 AS percent_of_state_cases,
@@ -315,7 +316,7 @@ SELECT CAST(sum(college_cases) AS BIGINT) AS total_college_cases,
 FROM cj
 """
 
-COLLEGE_REPORT_BY_STATE = _with(STATE_ROWS_CTE, COLLEGE_ROWS_CTE, _COLLEGE_JOINED) + """
+COLLEGE_REPORT_BY_STATE = with_ctes(STATE_ROWS_CTE, COLLEGE_ROWS_CTE, _COLLEGE_JOINED) + """
 SELECT state, CAST(sum(college_cases) AS BIGINT) AS total_college_cases,
   floor(CASE WHEN max(state_cases) = 0 THEN NULL ELSE sum(college_cases)::DOUBLE / max(state_cases) END
         * 10000 + 0.5) / 10000 * 100 AS percent_of_state_cases,
@@ -332,25 +333,25 @@ _COUNTY_FIGURES = """
   stddev_samp(cases) AS stddev_county_cases, stddev_samp(state_cases) AS stddev_state_cases
 """
 
-COUNTY_REPORT = _with(STATE_ROWS_CTE, CURRENT_PANEL_CTE, COUNTY_STATE_ROWS_CTE) + (
+COUNTY_REPORT = with_ctes(STATE_ROWS_CTE, CURRENT_PANEL_CTE, COUNTY_STATE_ROWS_CTE) + (
     f"SELECT state, county, {_COUNTY_FIGURES} FROM csr GROUP BY state, county"
 )
 
-COUNTY_REPORT_BY_NAME = _with(STATE_ROWS_CTE, CURRENT_PANEL_CTE, COUNTY_STATE_ROWS_CTE) + (
+COUNTY_REPORT_BY_NAME = with_ctes(STATE_ROWS_CTE, CURRENT_PANEL_CTE, COUNTY_STATE_ROWS_CTE) + (
     f"SELECT county, {_COUNTY_FIGURES} FROM csr GROUP BY county"
 )
 
-LOWEST_DEATH_STATES = _with(STATE_ROWS_CTE, STATE_CHANGES_CTE, TARGET_CTE) + """
+LOWEST_DEATH_STATES = with_ctes(STATE_ROWS_CTE, STATE_CHANGES_CTE, TARGET_CTE) + """
 SELECT CAST(row_number() OVER (ORDER BY deaths ASC NULLS LAST, state) AS INTEGER) AS rank, state, deaths
 FROM target ORDER BY deaths ASC NULLS LAST, state LIMIT 10
 """
 
-HIGHEST_DEATH_STATES = _with(STATE_ROWS_CTE, STATE_CHANGES_CTE, TARGET_CTE) + """
+HIGHEST_DEATH_STATES = with_ctes(STATE_ROWS_CTE, STATE_CHANGES_CTE, TARGET_CTE) + """
 SELECT CAST(row_number() OVER (ORDER BY deaths DESC NULLS LAST, state) AS INTEGER) AS rank, state, deaths
 FROM target ORDER BY deaths DESC NULLS LAST, state LIMIT 10
 """
 
-POSITIVE_STATE_SAMPLE = _with(*_FEATURE_CHAIN, LABELLED_CTE) + """
+POSITIVE_STATE_SAMPLE = with_ctes(*FEATURE_CHAIN, LABELLED_CTE) + """
 SELECT state, never_avg, rarely_avg, sometimes_avg, always_avg, avg_cases_college
 FROM labelled WHERE label = 1 ORDER BY state LIMIT 10
 """
@@ -360,14 +361,14 @@ long AS (UNPIVOT (SELECT state, {FEATURE_LIST}, label::DOUBLE AS label FROM labe
          ON {FEATURE_LIST}, label INTO NAME "column" VALUE value)
 """
 
-FEATURE_SUMMARY = _with(*_FEATURE_CHAIN, LABELLED_CTE, _LABELLED_LONG) + """
+FEATURE_SUMMARY = with_ctes(*FEATURE_CHAIN, LABELLED_CTE, _LABELLED_LONG) + """
 SELECT "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
   min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
   quantile_cont(value, 0.75) AS q75, max(value) AS max
 FROM long GROUP BY "column"
 """
 
-FEATURE_CORRELATIONS = _with(*_FEATURE_CHAIN, LABELLED_CTE, _LABELLED_LONG) + """
+FEATURE_CORRELATIONS = with_ctes(*FEATURE_CHAIN, LABELLED_CTE, _LABELLED_LONG) + """
 , pairs AS (
   SELECT a."column" AS col_a, b."column" AS col_b, a.value AS x, b.value AS y
   FROM long a JOIN long b ON a.state = b.state)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans.reference_sql import CURRENT_PANEL_CTE, _with
+from cumulus.plans.reference_sql import CURRENT_PANEL_CTE, with_ctes
 from cumulus.plans.storage import job_dir
 from cumulus.streaming import county_stream as cs
 from cumulus.streaming import state_stream as ss
@@ -63,7 +63,7 @@ FROM r JOIN p ON r.fips IS NOT DISTINCT FROM p.fips AND r.ks IS NOT DISTINCT FRO
 WHERE p.prev_loaded_at IS NOT NULL
 """
 
-STATE_COUNTY_SUMS_SQL = _with(CURRENT_PANEL_CTE) + """
+STATE_COUNTY_SUMS_SQL = with_ctes(CURRENT_PANEL_CTE) + """
 SELECT state, date, count(*) AS counties, CAST(sum(cases) AS BIGINT) AS county_cases,
        CAST(sum(deaths) AS BIGINT) AS county_deaths
 FROM panel GROUP BY state, date
