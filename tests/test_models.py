@@ -94,3 +94,39 @@ def test_adaboost_separates_a_threshold(spark):
     data = spark.createDataFrame(rows, "state string, features array<double>, label int")
     preds = C.AdaBoost().fit(data).predict(data)
     assert preds.where("label != prediction").count() == 0
+
+
+def test_decision_tree_nodes_laws(spark, base):
+    from cumulus.ml.rows import split
+
+    nodes = J.decision_tree_nodes(spark, base).collect()
+    rows = J.sweep_rows(spark, base)
+    by_k = {}
+    for n in nodes:
+        by_k.setdefault(n.k, {})[n.node_id] = n
+    assert set(by_k) == {-0.5, 0.0, 0.5}
+    features = set(J.FEATURE_COLUMNS)
+    for k, tree in by_k.items():
+        train, _ = split(rows.where(F.col("k") == k).drop("k"))
+        assert tree[0].parent_id is None and tree[0].depth == 0
+        assert tree[0].n_rows == train.count()
+        for n in tree.values():
+            assert n.depth <= 5 and n.prediction in (0, 1)
+            kids = [c for c in tree.values() if c.parent_id == n.node_id]
+            if n.is_leaf:
+                assert not kids and n.feature is None and n.threshold is None
+            else:
+                assert len(kids) == 2 and n.feature in features
+                assert sum(c.n_rows for c in kids) == n.n_rows
+
+
+def test_best_per_threshold_rule(spark):
+    from cumulus.ml.evaluation import best_per_group
+
+    board = spark.createDataFrame(
+        [(0.0, "B", 0.5, 0.0, 0.0, 0.8), (0.0, "A", 0.5, 0.0, 0.0, 0.8), (0.0, "C", 0.9, 0.0, 0.0, 0.7),
+         (0.5, "X", 0.6, 0.0, 0.0, 0.5), (0.5, "Y", 0.7, 0.0, 0.0, 0.5)],
+        "k double, clf string, accuracy double, precision double, recall double, f1 double",
+    )
+    got = {r.k: r.clf for r in best_per_group(board).collect()}
+    assert got == {0.0: "A", 0.5: "Y"}
