@@ -41,7 +41,9 @@ def keyed_current_panel(county_reports: DataFrame) -> DataFrame:
     ordered struct per (county key, date): a partial aggregate, so repeats
     and revisions of a group collapse inside each map task before the
     shuffle, and no (county, date), however many copies it has, can load one
-    task with them.
+    task with them. ``fips`` is emitted from the grouping key (it equals the
+    key's fips), so filters on it, such as a join's non-NULL condition, are
+    pushed below the aggregate into the scan.
     """
     best = F.max(
         F.struct(
@@ -50,7 +52,6 @@ def keyed_current_panel(county_reports: DataFrame) -> DataFrame:
             F.col("deaths").alias("c"),
             F.col("state").alias("d"),
             F.col("county").alias("e"),
-            F.col("fips").alias("f"),
         )
     ).alias("w")
     return (
@@ -62,7 +63,7 @@ def keyed_current_panel(county_reports: DataFrame) -> DataFrame:
             "date",
             F.col("w.e").alias("county"),
             F.col("w.d").alias("state"),
-            F.col("w.f").alias("fips"),
+            F.col("k_fips").alias("fips"),
             F.col("w.b").alias("cases"),
             F.col("w.c").alias("deaths"),
             F.col("w.a").alias("loaded_at"),
