@@ -10,7 +10,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cumulus.functions.columns import percent, ratio, ratio_or_zero, round_half_up
 from cumulus.operators import features, panel, reports, shares, stats
