@@ -130,3 +130,12 @@ def test_best_per_threshold_rule(spark):
     )
     got = {r.k: r.clf for r in best_per_group(board).collect()}
     assert got == {0.0: "A", 0.5: "Y"}
+
+
+def test_knn_chunks_give_the_same_neighbours(spark):
+    data = _ring(spark, 90)
+    train = data.where(F.substring("state", 4, 1).isin("0", "2", "4", "6", "8"))
+    test = data.where(~F.substring("state", 4, 1).isin("0", "2", "4", "6", "8"))
+    one = {r.state: r.prediction for r in C.NearestNeighbors(chunk_rows=100000).fit(train).predict(test).collect()}
+    many = {r.state: r.prediction for r in C.NearestNeighbors(chunk_rows=7).fit(train).predict(test).collect()}
+    assert one == many and len(one) == test.count()
