@@ -172,7 +172,7 @@ def run_revision_log(
         if not parts:
             return
         (
-            rows.repartition("month", "bucket")
+            rows.hint("rebalance", "month", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "bucket", "batch_id")
