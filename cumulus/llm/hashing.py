@@ -71,3 +71,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     start = np.flatnonzero(solid[1:] & (~solid[:-1] | first))
     end = np.flatnonzero(solid[:-1] & (~solid[1:] | first))
     return RangeHashes(data, FOLDED_VALUES).of(start, end), np.searchsorted(start, offsets)
+
+
+def gram_buckets(data: np.ndarray, n: int, buckets: int) -> np.ndarray:
+    """The bucket of the ``n`` bytes (at most 7) that start at each byte, where as many are left."""
+    size = max(0, len(data) - n + 1)
+    code = np.full(size, n, np.uint64)
+    for i in range(n):
+        code = code << np.uint64(8) | data[i : i + size]
+    return ((code * np.uint64(BASE)) >> np.uint64(40)).astype(np.int64) % buckets

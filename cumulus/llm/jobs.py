@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import bpe, decontaminate, minhash, token_store
+from cumulus.llm import bpe, decontaminate, language_id, minhash, pii, token_store, url_filter
 from cumulus.llm.tables import shared_folder
 
 
@@ -15,6 +15,56 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+#: Hosts, with their subdomains, and beginnings of paths whose verdict is settled.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def _bucket(n: int) -> Column:
+    """A fixed part (0 to n - 1) for each document, from the crc32 of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n, F.lit(0))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    weights = url_filter.train(url_filter.starting_labels(spark))
+    pages = _table(spark, base_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge(pages, URL_RULES, weights)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the four fifths that aren't held out."""
+    docs = _table(spark, base_dir, "documents")
+    model = language_id.learn_languages(docs.where(_bucket(5) != 0))
+    held_out = docs.select("doc_id", (_bucket(5) == 0).alias("held_out"), "text")
+    return language_id.identify(held_out, model).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds emails, addresses, card and phone numbers."""
+    found = pii.personal_data(_table(spark, base_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        names = F.array(*map(F.lit, pii.KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[number(i).alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)],
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 85 percent similar."""
     groups = minhash.near_duplicates(_table(spark, base_dir, "documents"), width=3, percent=85)
