@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.tables import ascii_lower, small_side, written
+from cumulus.llm.tables import ascii_lower, merged_spans, small_side, written
 
 WINDOW = 10
 #: ASCII characters other than letters and digits; all other characters belong to words.
@@ -110,17 +110,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         F.array_sort(F.collect_set(hit)).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    no_spans = F.array().cast("array<struct<start:int,end:int>>")
-
-    def merge(spans: Column, hit: Column) -> Column:
-        last = F.element_at(spans, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], hit["end"]).alias("end"))
-        touches = (F.size(spans) > 0) & (F.get(spans, F.size(spans) - 1)["end"] >= hit["start"])
-        return F.when(
-            touches, F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(joined))
-        ).otherwise(F.concat(spans, F.array(hit)))
-
-    spans = F.when(F.size("hits") == 0, no_spans).otherwise(F.aggregate("hits", no_spans, merge))
+    spans = merged_spans(F.col("hits"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return grouped.withColumn("spans", spans).select(
         "doc_id", "text_hash", "n_words", "spans", n_hit.alias("n_hit"), "items"

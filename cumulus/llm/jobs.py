@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import bpe, decontaminate, language_id, minhash, pii, token_store, url_filter
+from cumulus.llm import bpe, decontaminate, language_id, minhash, pii, suffix_dedup, token_store, url_filter, vector_codes
 from cumulus.llm.tables import shared_folder
 
 
@@ -100,3 +100,22 @@ def byte_pair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 that occur elsewhere."""
+    found = suffix_dedup.remove_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95."""
+    groups = vector_codes.near_vectors(_table(spark, base_dir, "embeddings"), cosine=0.95)
+    return groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))

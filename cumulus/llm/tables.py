@@ -44,6 +44,19 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def merged_spans(spans: Column) -> Column:
+    """Join the spans (start, end) of an array that overlap or touch."""
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+        return F.when(last["end"] >= span["start"], joined).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), none, add)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose ``column`` (string or binary) holds at most
     ``max_bytes``; a longer value comes alone."""
