@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import bpe, decontaminate, language_id, minhash, pii, suffix_dedup, token_store, url_filter, vector_codes
+from cumulus.llm import bpe, class_model, decontaminate, language_id, minhash, pii, suffix_dedup, token_store, url_filter, vector_codes
 from cumulus.llm.tables import shared_folder
 
 
@@ -38,6 +38,11 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    return class_model.score_texts(_table(spark, base_dir, "documents"), _bucket(7) == 2)
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learned from the four fifths that aren't held out."""
     docs = _table(spark, base_dir, "documents")
