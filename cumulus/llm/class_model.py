@@ -38,6 +38,9 @@ END_WORD = np.uint64(0x5851F42D4C957F2D)
 #: Rows of word counts that a task gathers before it sends them on.
 GATHERED = 1_000_000
 
+#: Bytes of text in a block, for which each different word is looked up once.
+BLOCK_BYTES = 4 << 20
+
 _CONTEXT = [f"h{i}" for i in range(HISTORIES)]
 
 
@@ -46,7 +49,7 @@ def blocks(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", BLOCK_BYTES)):
             words, first = word_hashes(*joined_bytes(batch.column("text")))
             words = np.insert(words, first[1:], END_WORD)
             distinct, numbers = np.unique(words, return_inverse=True)

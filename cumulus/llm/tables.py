@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text that one Python step works on at a time; a longer text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Rows up to which the side of a join is sent to every executor; a larger side is shuffled.
 BROADCAST_ROWS = 1_000_000
 

@@ -27,6 +27,8 @@ from cumulus.llm.bpe import BytePairs, definition
 from cumulus.llm.chunks import ChunkEncoder
 from cumulus.llm.tables import slices
 
+#: Bytes of text in a segment.
+SEGMENT_BYTES = 4 << 20
 SEGMENT = "part int, seq int, doc_ids array<long>, counts array<long>, ranked binary, control binary, data binary"
 #: Lengths less one of the four numbers that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
@@ -83,7 +85,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end:
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, seq = ChunkEncoder(LibraryWords(rules).chunks), TaskContext.get().partitionId(), 0
-        for batch in (piece for whole in batches for piece in slices(whole, "text")):
+        for batch in (piece for whole in batches for piece in slices(whole, "text", SEGMENT_BYTES)):
             texts = [ids + last for ids in encode(batch.column("text").to_pylist())]
             packed = pack(np.frombuffer(b"".join(texts), "<u4"))
             row = (part, seq, batch.column("doc_id").to_pylist(), [len(t) // 4 for t in texts], *packed)
