@@ -36,7 +36,7 @@ SMOOTHING = 5.0
 #: The hash that stands for a text's end.
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 #: Rows of word counts that a task gathers before it sends them on.
-GATHERED = 1_000_000
+GATHERED = 500_000
 
 #: Bytes of text in a block, for which each different word is looked up once.
 BLOCK_BYTES = 4 << 20
@@ -50,10 +50,11 @@ def blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in (part for whole in batches for part in slices(whole, "text", BLOCK_BYTES)):
-            words, first = word_hashes(*joined_bytes(batch.column("text")))
-            words = np.insert(words, first[1:], END_WORD)
+            hashed = [word_hashes(*joined_bytes(part.column("text"))) for part in slices(batch, "text")]
+            words = np.concatenate([np.insert(w, first[1:], END_WORD) for w, first in hashed])
+            sizes = np.concatenate([np.diff(first) + 1 for _, first in hashed])
             distinct, numbers = np.unique(words, return_inverse=True)
-            row = (block, batch.column("doc_id"), batch.column("held_out"), np.diff(first) + 1, distinct.tobytes(), *pack(numbers))
+            row = (block, batch.column("doc_id"), batch.column("held_out"), sizes, distinct.tobytes(), *pack(numbers))
             block += 1
             yield pa.RecordBatch.from_arrays([pa.array([v], k.type) for v, k in zip(row, kinds, strict=True)], schema=kinds)
 
@@ -91,7 +92,7 @@ def word_contexts(texts: DataFrame) -> DataFrame:
             group[0] = int(mixed(np.array([END_WORD]))[0] % np.uint64(HISTORIES))
             seen = np.bincount((numbers * HISTORIES + group)[~held_out], minlength=len(words) * HISTORIES).reshape(-1, HISTORIES)
             some = seen.any(axis=1)
-            held.append((words[some], seen[some]))
+            held.append((words[some], seen[some].astype(np.int32)))
             if sum(len(w) for w, _ in held) > GATHERED:
                 yield summed()
                 held.clear()
@@ -167,18 +168,21 @@ def _sequences(texts: DataFrame, words: DataFrame, n: int, v: int, sizes: np.nda
             yield pa.RecordBatch.from_arrays(columns, ["block", "number", "word"])
 
     asked = texts.select("block", "words").mapInArrow(listed, "block long, number int, word long")
-    known = asked.join(words, "word").groupBy("block").agg(F.collect_list(F.struct("number", "n", "class")).alias("known"))
+    # Both lists take the rows in one order; plain numbers are a third the size of structs.
+    known = asked.join(words, "word").groupBy("block").agg(
+        F.collect_list("number").alias("known"), F.collect_list(F.col("n") * 128 + F.col("class")).alias("found")
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                known = batch.column("known")[i].values
-                row = batch.drop_columns(["known"]).slice(i, 1).to_pylist()[0]
+                known, found = (batch.column(c)[i].values for c in ("known", "found"))
+                row = batch.drop_columns(["known", "found"]).slice(i, 1).to_pylist()[0]
                 length, _, numbers = _open(row)
-                held, kind = np.zeros(len(row["words"]) // 8, np.int64), np.full(len(row["words"]) // 8, UNSEEN, np.uint8)
+                held, kind = np.zeros(row["words"], np.int64), np.full(row["words"], UNSEEN, np.uint8)
                 if known is not None:
-                    at = known.field("number").to_numpy()
-                    held[at], kind[at] = known.field("n").to_numpy(), known.field("class").to_numpy()
+                    at, found = known.to_numpy(), found.to_numpy()
+                    held[at], kind[at] = found // 128, found % 128
                 base = np.log10((held + 1) / (n + v + 1))
                 share = np.where(held > 0, np.log10(np.maximum(held, 1) / np.maximum(sizes[kind], 1)), 0)
                 first = np.cumsum(length) - length
@@ -193,7 +197,8 @@ def _sequences(texts: DataFrame, words: DataFrame, n: int, v: int, sizes: np.nda
         [("doc_id", pa.string() if kind == "string" else pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("share", pa.float64()), ("line", pa.binary())]
     )
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, share double, line binary"
-    return texts.join(known, "block", "left").mapInArrow(score, schema)
+    numbered = texts.withColumn("words", (F.octet_length("words") / 8).cast("int"))
+    return numbered.join(known, "block", "left").mapInArrow(score, schema)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
