@@ -108,6 +108,8 @@ class BytePairs:
 
     def words(self, words: list[bytes]) -> list[bytes]:
         """Token ids of single words."""
+        if not words:
+            return []
         size = np.array([len(w) for w in words], np.int64)
         letters = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum(size)
@@ -143,7 +145,7 @@ class BytePairs:
             found = (text,) if text.isalpha() else self.split(text)
             flat.extend(found)
             counts.append(len(found))
-        flat = "\n".join(flat).encode().split(b"\n")
+        flat = "\n".join(flat).encode().split(b"\n") if flat else []
         for chunk in set(chunks).difference(simple) if len(simple) < len(chunks) else ():
             parts = [*self.parts(chunk)]
             simple.append(chunk)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: Distinct chunks remembered before the memory is emptied.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 class ChunkEncoder:

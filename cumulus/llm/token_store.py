@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,12 @@ class LibraryWords(BytePairs):
         return [held[i:j] for i, j in zip([0, *ends], ends)]
 
 
+@lru_cache(maxsize=1)
+def encoder(rules: str) -> ChunkEncoder:
+    """One encoder for all tasks of a Python process, which remembers what it has encoded."""
+    return ChunkEncoder(LibraryWords(rules).chunks)
+
+
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ranked ids, control bytes and data of an array of token ids."""
     held = np.bincount(ids)
@@ -84,7 +91,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end:
     rules, last = definition(tokenizer), end.to_bytes(4, "little")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seq = ChunkEncoder(LibraryWords(rules).chunks), TaskContext.get().partitionId(), 0
+        encode, part, seq = encoder(rules), TaskContext.get().partitionId(), 0
         for batch in (piece for whole in batches for piece in slices(whole, "text", SEGMENT_BYTES)):
             texts = [ids + last for ids in encode(batch.column("text").to_pylist())]
             packed = pack(np.frombuffer(b"".join(texts), "<u4"))
