@@ -325,11 +325,16 @@ class MLlibClassifier:
         transform, extra = (None, {})
         if self.feature_map is not None:
             transform, extra = self.feature_map(d)
-        x = transform(train) if transform else train
+        estimator = self.make(n, d)
+        if isinstance(estimator, LinearSVC) and train.select("label").distinct().count() == 1:
+            # With one class in the training rows, this predicts that class for every row.
+            estimator = LogisticRegression(featuresCol="fv", labelCol="label")
+        ordered = train.orderBy(key) if key in train.columns else train  # seeded fits depend on row order
+        x = transform(ordered) if transform else ordered
         parts = max(1, math.ceil(n / self.rows_per_partition))
         fitted_on = as_vectors(x).coalesce(parts).persist()
         try:
-            model = self.make(n, d).fit(fitted_on)
+            model = estimator.fit(fitted_on)
         finally:
             fitted_on.unpersist()
         return MLlibModel(self.name, model, transform, key, extra)

@@ -18,7 +18,7 @@ from cumulus.ml.trees import tree_nodes
 from cumulus.operators.features import FEATURE_COLUMNS
 from cumulus.plans import jobs as batch
 from cumulus.plans import reference_sql as R
-from cumulus.plans.storage import job_dir, write_table
+from cumulus.plans.storage import run_dir, write_table
 from cumulus.plans.study import SWEEP_KS
 
 
@@ -116,7 +116,7 @@ def binary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classifier_scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the ten classifiers on one split, keep the fitted models and write the scores."""
-    out = job_dir(spark, "classifier_scoreboard", base_dir)
+    out = run_dir(spark, "classifier_scoreboard")
     train, test = split(model_rows(spark, base_dir))
     board, models = compare(C.all_classifiers(), train, test)
     for name, model in models.items():
@@ -161,7 +161,7 @@ def run_sweep(spark: SparkSession, rows: DataFrame, out: str, ks=SWEEP_KS, class
 
 def threshold_sweep_scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten classifiers scored at each of the three label thresholds: 30 rows."""
-    out = job_dir(spark, "threshold_sweep_scoreboard", base_dir)
+    out = run_dir(spark, "threshold_sweep_scoreboard")
     board, _ = run_sweep(spark, sweep_rows(spark, base_dir), out)
     return board
 

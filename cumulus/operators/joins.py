@@ -20,9 +20,9 @@ from cumulus.sources.schemas import SURVEY_SHARES
 def survey_semi_join(mask_survey: DataFrame, county_reports: DataFrame) -> DataFrame:
     """Survey rows whose county code appears in the county reports, keyed as ``fips``.
 
-    A left-semi join emits each survey row once, however many reports match.
+    Codes are made distinct first, so that one row for each code and task is shuffled.
     """
-    codes = county_reports.select("fips").where(F.col("fips").isNotNull())
+    codes = county_reports.select("fips").where(F.col("fips").isNotNull()).distinct()
     return (
         mask_survey.withColumnRenamed("COUNTYFP", "fips")
         .join(codes, "fips", "left_semi")

@@ -80,10 +80,11 @@ def approx_distinct(df: DataFrame, keys: list[str], value: str, name: str, lg_k:
 
     The sketch counts small sets exactly (it keeps the hashes themselves until
     the set grows), and its relative standard error is about 1.04 / sqrt(2^lg_k)
-    for large sets: 1.6% at the default.
+    for large sets: 1.6% at the default. Values are hashed first, as the sketch
+    leaves out empty strings.
     """
     agg = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(name)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), lg_k)).alias(name)
     )
     return agg
 

@@ -16,7 +16,7 @@ from cumulus.operators import audits, joins, panel, reports, shares, stats
 from cumulus.operators import features as feats
 from cumulus.operators.features import FEATURE_COLUMNS
 from cumulus.plans import panel_store, study
-from cumulus.plans.storage import job_dir, write_table
+from cumulus.plans.storage import delivery_dir, run_dir, write_table
 from cumulus.sources.readers import read_table
 
 LABELLED_COLUMNS = [*FEATURE_COLUMNS, "label"]
@@ -39,7 +39,7 @@ def _feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_county_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert every delivered county row into the stored current panel and return it."""
-    path = job_dir(spark, "current_panel", base_dir)
+    path = delivery_dir(spark, "current_panel", f"{base_dir}/county_reports.parquet")
     panel_store.upsert_panel(spark, _t(spark, base_dir, "county_reports"), path)
     return panel_store.read_panel(spark, path)
 
@@ -180,7 +180,7 @@ def state_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     the chain over the county panel runs once, and their lineage starts at a
     table of one row per state.
     """
-    path = job_dir(spark, "state_feature_table", base_dir)
+    path = run_dir(spark, "state_feature_table")
     write_table(_feature_table(spark, base_dir), path)
     return spark.read.parquet(path)
 
@@ -197,7 +197,7 @@ def target_moments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_states_above_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return the feature table labelled 1 above the mean target. Flagship."""
-    path = job_dir(spark, "labelled_above_mean", base_dir)
+    path = run_dir(spark, "labelled_above_mean")
     write_table(study.label_above_mean(state_feature_table(spark, base_dir)), path)
     return spark.read.parquet(path)
 
@@ -209,7 +209,7 @@ def labelled_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one labelled table per k in (-0.5, 0, 0.5) and return their union."""
-    path = job_dir(spark, "label_sweep", base_dir)
+    path = run_dir(spark, "label_sweep")
     write_table(study.label_sweep(state_feature_table(spark, base_dir)), path, partition_by=["k"])
     written = spark.read.parquet(path)
     return written.select("k", *[c for c in written.columns if c != "k"]).withColumn("k", F.col("k").cast("double"))

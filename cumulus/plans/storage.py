@@ -9,20 +9,25 @@ without a checkpoint directory they stop with an error.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, or an error if none is configured."""
+    """The configured checkpoint directory, the same in every session, or an error if there is none.
+
+    ``getCheckpointDir`` names a new folder for each session within the configured one.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    own = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or (own and own.rstrip("/").rpartition("/")[0])
     if not root:
         raise RuntimeError(
             "cumulus jobs write to shared storage: set spark.checkpoint.dir "
             "(or SparkContext.setCheckpointDir) before running them"
         )
-    if not sc.getCheckpointDir():
+    if not own:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -33,6 +38,22 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/cumulus/{job}/{tag}"
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job``: later runs leave its tables alone."""
+    return f"{checkpoint_root(spark)}/cumulus/{job}/{uuid.uuid4().hex}"
+
+
+def delivery_dir(spark: SparkSession, job: str, *tables: str) -> str:
+    """A folder for ``job`` over the files now at ``tables``: a rerun finds it again, and a
+    replaced delivery gets a new one. Size, number and time of the files tell them apart."""
+    state = []
+    for table in tables:
+        fs, p = _fs_path(spark, table)
+        held = fs.getContentSummary(p)
+        state.append(f"{table}:{held.getLength()}:{held.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
+    return job_dir(spark, job, *state)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,11 +67,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """A table folder is complete once Spark's commit wrote its ``_SUCCESS`` marker."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Write an empty ``_SUCCESS`` marker (for folders not written by a Spark commit)."""
     fs, p = _fs_path(spark, f"{path}/_SUCCESS")
@@ -58,12 +74,9 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet; the commit is all-or-nothing."""
+    """Overwrite ``path`` with ``df`` as Parquet. A failed write leaves no table, old or new."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
-
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -45,6 +45,8 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFra
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
     present = set(raw.columns)

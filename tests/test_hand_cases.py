@@ -161,3 +161,40 @@ def test_panel_does_not_depend_on_partitioning(spark, parts):
     df = spark.createDataFrame(rows, COUNTY_REPORTS).repartition(parts)
     got = sorted((r.state, r.county, r.cases, r.deaths) for r in panel.current_panel(df).collect())
     assert got == [("S", "Alder", 11, 0), ("S", "Unknown", 3, 0), ("T", "Unknown", 4, 0)]
+
+
+def test_quoted_csv_text_survives(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from cumulus.sources.readers import read_csv_file
+
+    note = 'He said "well, yes"\nand left, twice'
+    (tmp_path / "notes.csv").write_text('note,cases\n"' + note.replace('"', '""') + '",7\n')
+    schema = T.StructType([T.StructField("cases", T.LongType()), T.StructField("note", T.StringType())])
+    row = read_csv_file(spark, str(tmp_path / "notes.csv"), schema).first()
+    assert (row.cases, row.note) == (7, note)
+
+
+def test_sketch_counts_the_empty_name(spark):
+    from cumulus.operators.stats import approx_distinct
+
+    rows = spark.createDataFrame([("a", ""), ("a", ""), ("b", "x"), ("b", ""), ("b", None)], "state string, college string")
+    assert {tuple(r) for r in approx_distinct(rows, ["state"], "college", "n").collect()} == {("a", 1), ("b", 2)}
+
+
+def test_an_earlier_result_outlives_a_later_run(spark, sf0001):
+    from cumulus.plans import jobs
+
+    first = jobs.label_states_above_mean(spark, sf0001)
+    jobs.label_states_above_mean(spark, sf0001)
+    assert first.count() > 0
+
+
+def test_support_vectors_with_one_class_predict_it(spark):
+    from cumulus.ml import classifiers as C
+
+    for label in (0, 1):
+        rows = [(f"s{i}", [float(i), 1.0], label) for i in range(6)]
+        train = spark.createDataFrame(rows, "state string, features array<double>, label int")
+        for made in (C.linear_svm(), C.rbf_svm()):
+            assert {r["prediction"] for r in made.fit(train).predict(train).collect()} == {label}
