@@ -113,7 +113,9 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 4, rate: float =
     fits = {t: -np.log(np.maximum(softmax(raw / t)[true], 1e-12)).mean() for t in (0.1, 0.2, 0.4, 0.7, 1.0, 1.5, 2.5)}
     model.temperature = min(fits, key=fits.get)
     right = softmax(raw / model.temperature)[true][raw.argmax(axis=1) == true[1]]
-    model.reject_below = min(0.5, float(np.quantile(right, REJECTED))) if len(right) else 0.0
+    # A text that mixes known languages has no clear winner, but stays; only near-equal scores for all are turned away.
+    even = 1.2 / len(languages)
+    model.reject_below = min(even, float(np.quantile(right, REJECTED))) if len(right) else 0.0
     return model
 
 
