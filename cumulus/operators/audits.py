@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.columns import KEY_COLS, county_key
@@ -106,3 +106,14 @@ def state_county_reconciliation(panel: DataFrame, state_reports: DataFrame) -> D
         "state_cases",
         (F.col("state_cases") - F.col("county_cases")).alias("difference"),
     )
+
+
+def state_reporting_gaps(state_reports: DataFrame) -> DataFrame:
+    """Each date without a report between a state's first and last one, with the reports around the gap."""
+    series = Window.partitionBy("state").orderBy("date")
+    dates = state_reports.select("state", "date").dropDuplicates()
+    pairs = dates.select("state", F.col("date").alias("previous_report"), F.lead("date").over(series).alias("next_report"))
+    missing = F.explode(F.sequence(F.date_add("previous_report", 1), F.date_sub("next_report", 1)))
+    return pairs.where(F.datediff("next_report", "previous_report") > 1).select(
+        "state", missing.alias("date"), "previous_report", "next_report"
+    )

@@ -82,3 +82,30 @@ FEATURE_COLUMNS = [
 ]
 
 FACILITY_FEATURE_COLUMNS = [n for pair in FACILITY_FEATURES.values() for n in pair]
+
+
+def county_study(changes: DataFrame, mask_survey: DataFrame, facility_reports: DataFrame) -> DataFrame:
+    """Per surveyed county with reports: survey shares, facilities and their cases, and the
+    mean daily change of deaths. ``changes`` are the county daily changes."""
+    counties = changes.where(F.col("fips").isNotNull()).groupBy("fips").agg(
+        F.max_by(F.struct("state", "county"), "date").alias("names"),
+        F.avg("new_deaths").alias("deaths"),
+    )
+    shares = ("never", "rarely", "sometimes", "frequently", "always")
+    survey = mask_survey.select(F.col("COUNTYFP").alias("fips"), *[F.col(c.upper()).alias(c) for c in shares])
+    counts = {
+        "facilities": F.count(F.lit(1)),
+        "inmate_cases": F.sum("total_inmate_cases"),
+        "inmate_deaths": F.sum("total_inmate_deaths"),
+    }
+    held = facility_reports.groupBy(F.col("facility_county_fips").alias("fips")).agg(
+        *[total.alias(name) for name, total in counts.items()]
+    )
+    return counties.join(survey, "fips").join(held, "fips", "left").select(
+        "fips",
+        "names.state",
+        "names.county",
+        *shares,
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
+        "deaths",
+    )

@@ -88,9 +88,14 @@ def county_daily_changes(county_reports: DataFrame) -> DataFrame:
     NULL on the county's first row or when either value is NULL; negative
     (corrections) and zero changes stay.
     """
+    return _keyed_daily_changes(county_reports).drop(*KEY_COLS)
+
+
+def _keyed_daily_changes(county_reports: DataFrame) -> DataFrame:
     panel = keyed_current_panel(county_reports)
     w = Window.partitionBy(*KEY_COLS).orderBy("date")
     return panel.select(
+        *KEY_COLS,
         "fips",
         "state",
         "county",
@@ -102,6 +107,63 @@ def county_daily_changes(county_reports: DataFrame) -> DataFrame:
     )
 
 
+def county_rolling_changes(county_reports: DataFrame, days: int = 7) -> DataFrame:
+    """Per panel row, the mean of daily new cases over the ``days`` calendar days ending with it.
+
+    A day without a report adds nothing, as its cases arrive with the next report.
+    NULL until the county has a report from before those days.
+    """
+    series = Window.partitionBy(*KEY_COLS).orderBy(F.unix_date("date"))
+    first = F.min("date").over(series.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("new_cases").over(series.rangeBetween(1 - days, Window.currentRow))
+    return _keyed_daily_changes(county_reports).select(
+        "fips",
+        "state",
+        "county",
+        "date",
+        "new_cases",
+        F.when(first <= F.date_sub("date", days), total / days).alias("mean_new_cases"),
+    )
+
+
+def state_cases_as_known(county_reports: DataFrame) -> DataFrame:
+    """Per calendar month (UTC) and state, county cases as known at the month's end, and as known now.
+
+    A county counts with its latest report date among the rows that had arrived by then;
+    ``final_cases`` is what the current panel holds for the same county and date. Each
+    county is carried on through months in which nothing arrived. The latest date and its
+    winning report are one running maximum per county, over one row for each arrival month.
+    """
+    arrived = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")), "month")
+    best = F.max(F.struct("date", "loaded_at", "cases", "deaths", "state", "county"))
+    monthly = (
+        _with_key(county_reports.select(*PANEL_COLUMNS))
+        .groupBy(*KEY_COLS, arrived.alias("month"))
+        .agg(best.alias("best"))
+    )
+    series = Window.partitionBy(*KEY_COLS).orderBy("month")
+    known = monthly.select(
+        *KEY_COLS, "month", F.lead("month").over(series).alias("until"), F.max("best").over(series).alias("best")
+    ).select(*KEY_COLS, "month", "until", "best.date", "best.state", "best.cases")
+    now = keyed_current_panel(county_reports).select(*KEY_COLS, "date", F.col("cases").alias("final_cases"))
+    same = [known[c].eqNullSafe(now[c]) for c in KEY_COLS] + [known["date"] == now["date"]]
+    both = known.join(now, same).select("month", "until", "state", "cases", "final_cases")
+    last = county_reports.agg(F.max(arrived).alias("last_month"))
+    end = F.coalesce(F.add_months("until", -1), "last_month")
+    months = F.explode(F.sequence("month", end, F.expr("interval 1 month")))
+    return (
+        both.crossJoin(F.broadcast(last))
+        .select(months.alias("month"), "state", "cases", "final_cases")
+        .groupBy("month", "state")
+        .agg(
+            F.count(F.lit(1)).alias("counties"),
+            F.sum("cases").alias("known_cases"),
+            F.sum("final_cases").alias("final_cases"),
+        )
+        .withColumn("revision", F.col("final_cases") - F.col("known_cases"))
+    )
+
+
 def series_changes(df: DataFrame, entity: list[str], order: str, measures: list[str], prefix: str = "new_") -> DataFrame:
     """Generic first difference of cumulative ``measures`` per entity, ordered by ``order``.
 

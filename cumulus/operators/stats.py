@@ -20,6 +20,11 @@ def long_form(df: DataFrame, columns: list[str], name: str = "column", value: st
     return casted.unpivot([], columns, name, value)
 
 
+def with_every_column(long: DataFrame, columns: list[str]) -> DataFrame:
+    """Add a NULL value for each of ``columns``, so that an empty table has its rows too."""
+    return long.unionByName(long.sparkSession.createDataFrame([(c, None) for c in columns], long.schema))
+
+
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample stddev, min, interpolated quartiles and max per column.
 
@@ -30,7 +35,7 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     on large ones.
     """
     longf = long_form(df, columns)
-    agg = longf.groupBy("column").agg(
+    agg = with_every_column(longf, columns).groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -71,7 +76,7 @@ def approx_quantiles(
 
 def approx_column_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:
     """Approximate q25, q50, q75 of each column, one row per column."""
-    longf = long_form(df, columns)
+    longf = with_every_column(long_form(df, columns), columns)
     return approx_quantiles(longf, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], ["column"], accuracy).drop("n")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.functions.columns import threshold_flag
 from cumulus.operators import audits, joins, panel, reports, shares, stats
 from cumulus.operators import features as feats
 from cumulus.operators.features import FEATURE_COLUMNS
@@ -49,6 +50,16 @@ def county_daily_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.county_daily_changes(_t(spark, base_dir, "county_reports"))
 
 
+def county_rolling_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day mean of daily new cases per county and report date."""
+    return panel.county_rolling_changes(_t(spark, base_dir, "county_reports"))
+
+
+def state_cases_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and state, county cases as known at the month's end against today's figures."""
+    return panel.state_cases_as_known(_t(spark, base_dir, "county_reports"))
+
+
 def negative_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """County-days where a cumulative count fell (corrections)."""
     return audits.negative_changes(panel.county_daily_changes(_t(spark, base_dir, "county_reports")))
@@ -99,6 +110,11 @@ def repeated_county_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.repeated_county_reports(_t(spark, base_dir, "county_reports"))
 
 
+def state_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report dates missing between each state's first and last report."""
+    return audits.state_reporting_gaps(_t(spark, base_dir, "state_reports"))
+
+
 def college_state_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """College rows whose state matches no state report exactly."""
     return audits.college_state_mismatches(_t(spark, base_dir, "college_reports"), _t(spark, base_dir, "state_reports"))
@@ -202,6 +218,21 @@ def label_states_above_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def county_study_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The study by county: survey shares, prison cases, mean daily deaths and their above-mean label.
+
+    The unlabelled table is written first, as the mean needs all of it.
+    """
+    path = run_dir(spark, "county_study_table")
+    changes = county_daily_changes(spark, base_dir)
+    found = feats.county_study(changes, _t(spark, base_dir, "mask_survey"), _t(spark, base_dir, "facility_reports"))
+    write_table(found, path)
+    found = spark.read.parquet(path)
+    mean = study.target_moments(found).select("mean_deaths")
+    label = threshold_flag("deaths", "mean_deaths").alias("label")
+    return found.crossJoin(F.broadcast(mean)).select(*found.columns, label)
+
+
 def labelled_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The above-mean labelled table over the written feature table (labels not written)."""
     return study.label_above_mean(state_feature_table(spark, base_dir))
@@ -210,8 +241,9 @@ def labelled_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one labelled table per k in (-0.5, 0, 0.5) and return their union."""
     path = run_dir(spark, "label_sweep")
-    write_table(study.label_sweep(state_feature_table(spark, base_dir)), path, partition_by=["k"])
-    written = spark.read.parquet(path)
+    swept = study.label_sweep(state_feature_table(spark, base_dir))
+    write_table(swept, path, partition_by=["k"])
+    written = spark.read.schema(swept.schema).parquet(path)
     return written.select("k", *[c for c in written.columns if c != "k"]).withColumn("k", F.col("k").cast("double"))
 
 

@@ -388,3 +388,53 @@ DISTINCT_PER_STATE_COUNTIES = (
     "SELECT state, count(DISTINCT fips) AS counties FROM county_reports "
     "WHERE fips IS NOT NULL GROUP BY state"
 )
+
+COUNTY_ROLLING_CHANGES = with_ctes(CURRENT_PANEL_CTE, COUNTY_CHANGES_CTE) + """
+SELECT c.fips, c.state, c.county, c.date, c.new_cases,
+  (c.cases - (SELECT arg_max(p.cases, p.date) FROM panel p
+              WHERE p.fips IS NOT DISTINCT FROM c.fips AND p.date <= c.date - 7
+                AND (c.fips IS NOT NULL OR (p.state = c.state AND p.county = c.county)))) / 7.0::DOUBLE AS mean_new_cases
+FROM county_changes c
+"""
+
+STATE_REPORTING_GAPS = """
+WITH days AS (
+  SELECT state, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+  FROM state_reports GROUP BY state)
+SELECT d.state, d.date,
+  (SELECT max(r.date) FROM state_reports r WHERE r.state = d.state AND r.date < d.date) AS previous_report,
+  (SELECT min(r.date) FROM state_reports r WHERE r.state = d.state AND r.date > d.date) AS next_report
+FROM days d WHERE NOT EXISTS (SELECT 1 FROM state_reports r WHERE r.state = d.state AND r.date = d.date)
+"""
+
+STATE_CASES_AS_KNOWN = with_ctes(CURRENT_PANEL_CTE) + """
+, months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(loaded_at)), date_trunc('month', max(loaded_at)),
+                                INTERVAL 1 MONTH)) AS month FROM county_reports),
+known AS (
+  SELECT m.month::DATE AS month, r.*, row_number() OVER (
+    PARTITION BY m.month, fips, CASE WHEN fips IS NULL THEN state END, CASE WHEN fips IS NULL THEN county END
+    ORDER BY date DESC, loaded_at DESC, cases DESC, deaths DESC NULLS LAST, state DESC, county DESC) AS rn
+  FROM months m JOIN county_reports r ON date_trunc('month', r.loaded_at) <= m.month)
+SELECT k.month, k.state, count(*) AS counties, sum(k.cases)::BIGINT AS known_cases,
+  sum(p.cases)::BIGINT AS final_cases, (sum(p.cases) - sum(k.cases))::BIGINT AS revision
+FROM known k JOIN panel p ON p.date = k.date AND p.fips IS NOT DISTINCT FROM k.fips
+  AND (k.fips IS NOT NULL OR (p.state = k.state AND p.county = k.county))
+WHERE k.rn = 1 GROUP BY k.month, k.state
+"""
+
+COUNTY_STUDY_TABLE = with_ctes(CURRENT_PANEL_CTE, COUNTY_CHANGES_CTE) + """
+, c AS (SELECT fips, arg_max(state, date) AS state, arg_max(county, date) AS county, avg(new_deaths) AS deaths
+        FROM county_changes WHERE fips IS NOT NULL GROUP BY fips),
+t AS (
+  SELECT c.fips, c.state, c.county, m.NEVER AS never, m.RARELY AS rarely, m.SOMETIMES AS sometimes,
+    m.FREQUENTLY AS frequently, m.ALWAYS AS always,
+    (SELECT count(*) FROM facility_reports f WHERE f.facility_county_fips = c.fips) AS facilities,
+    coalesce((SELECT sum(total_inmate_cases) FROM facility_reports f
+              WHERE f.facility_county_fips = c.fips), 0)::BIGINT AS inmate_cases,
+    coalesce((SELECT sum(total_inmate_deaths) FROM facility_reports f
+              WHERE f.facility_county_fips = c.fips), 0)::BIGINT AS inmate_deaths,
+    c.deaths
+  FROM c JOIN mask_survey m ON m.COUNTYFP = c.fips)
+SELECT *, (deaths > (SELECT avg(deaths) FROM t))::INTEGER AS label FROM t
+"""

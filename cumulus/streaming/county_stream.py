@@ -66,13 +66,13 @@ def run_state_county_sums(
 ) -> DataFrame:
     """Keep per-state daily sums of the current county panel.
 
-    Each batch upserts the panel, then recomputes the sums of only the
-    (state, date) pairs it touched, from the current panel rows of those
-    dates (date filters skip row groups, as panel files are sorted by date),
-    and writes them over the old sums of those pairs; the month partitions of
-    the small sums table are rewritten whole. A revision therefore replaces
-    the value it revises instead of adding to it, and a replayed batch
-    recomputes the same sums.
+    Each batch upserts the panel, then recomputes the sums of every state on
+    the dates it touched, from the current panel rows of those dates (date
+    filters skip row groups, as panel files are sorted by date), and writes
+    them over the old sums of those dates; the month partitions of the small
+    sums table are rewritten whole. A revision therefore replaces the value it
+    revises, also when it moves a county to another state, and a replayed
+    batch recomputes the same sums.
     """
     checkpoint_root(spark)
     panel_path, sums_path = f"{out_dir}/panel", f"{out_dir}/sums"
@@ -80,17 +80,15 @@ def run_state_county_sums(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        pairs = batch.select("state", "date").distinct()
-        dates = [r[0] for r in pairs.select("date").distinct().collect()]
+        dates = [r[0] for r in batch.select("date").distinct().collect()]
         if not dates:
             return
         months = sorted({d.replace(day=1) for d in dates})
         panel_store.upsert_panel(s, batch, panel_path)
         current = s.read.parquet(panel_path).where(F.col(month).isin(months) & F.col("date").isin(dates))
-        fresh = state_sums(current.join(pairs, ["state", "date"], "left_semi"))
+        fresh = state_sums(current)
         if exists(s, sums_path):
-            kept = s.read.parquet(sums_path).where(F.col(month).isin(months)).drop(month)
-            kept = kept.join(pairs, ["state", "date"], "left_anti")
+            kept = s.read.parquet(sums_path).where(F.col(month).isin(months) & ~F.col("date").isin(dates)).drop(month)
             fresh = kept.unionByName(fresh).checkpoint(eager=True)
         (
             fresh.withColumn(month, F.trunc("date", "month"))
@@ -207,17 +205,17 @@ def run_revision_log(
 
 def current_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Per county-date, the entries written by the last batch that touched it."""
-    cols = [
-        "fips", "state", "county", "date", "loaded_at", "cases", "prev_cases", "prev_loaded_at", "delta_cases",
-    ]
+    schema = (
+        "fips bigint, state string, county string, date date, loaded_at timestamp, cases bigint, "
+        "prev_cases bigint, prev_loaded_at timestamp, delta_cases bigint"
+    )
     if not exists(spark, f"{log_path}/entries"):
-        return spark.createDataFrame(
-            [], "fips bigint, state string, county string, date date, loaded_at timestamp, cases bigint, "
-            "prev_cases bigint, prev_loaded_at timestamp, delta_cases bigint"
-        )
+        return spark.createDataFrame([], schema)
+    written = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{log_path}/entries")
+    cols = written.columns[:-1]
     grp = [*KEY_COLS, "date"]
     last = spark.read.parquet(f"{log_path}/touched").groupBy(*grp).agg(F.max("batch_id").alias("batch_id"))
-    entries = spark.read.parquet(f"{log_path}/entries").select(*county_key(), *cols, "batch_id")
+    entries = written.select(*county_key(), *cols, "batch_id")
     return entries.join(
         last, [entries[c].eqNullSafe(last[c]) for c in grp] + [entries["batch_id"] == last["batch_id"]], "left_semi"
     ).select(*cols)

@@ -45,6 +45,10 @@ CASES = [
     ("highest_death_states", jobs.highest_death_states, sql.HIGHEST_DEATH_STATES),
     ("positive_state_sample", jobs.positive_state_sample, sql.POSITIVE_STATE_SAMPLE),
     ("feature_summary", jobs.feature_summary, sql.FEATURE_SUMMARY),
+    ("county_rolling_changes", jobs.county_rolling_changes, sql.COUNTY_ROLLING_CHANGES),
+    ("state_reporting_gaps", jobs.state_reporting_gaps, sql.STATE_REPORTING_GAPS),
+    ("state_cases_as_known", jobs.state_cases_as_known, sql.STATE_CASES_AS_KNOWN),
+    ("county_study_table", jobs.county_study_table, sql.COUNTY_STUDY_TABLE),
     ("feature_correlations", jobs.feature_correlations, sql.FEATURE_CORRELATIONS),
 ]
 

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from cumulus.operators import stats
 from cumulus.plans import jobs
 from cumulus.plans import reference_sql as R
 from tests.compare import duck_rows
@@ -76,3 +77,11 @@ def test_feature_quartiles_rank_error(spark, base):
         assert r.q25 <= r.q50 <= r.q75
         for v, p in ((r.q25, 0.25), (r.q50, 0.5), (r.q75, 0.75)):
             assert _within_rank(values, v, p), (c, v, p)
+
+
+def test_empty_table_still_describes_every_column(spark):
+    empty = spark.createDataFrame([], "a double, b int")
+    assert {tuple(r)[:3] for r in stats.describe(empty, ["a", "b"]).collect()} == {("a", 0, None), ("b", 0, None)}
+    assert {tuple(r) for r in stats.approx_column_quartiles(empty, ["a", "b"]).collect()} == {
+        (c, None, None, None) for c in "ab"
+    }

@@ -3,6 +3,7 @@ rows are cut into batches, in whatever order they arrive, across a restart."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cumulus.plans import reference_sql as R
 from cumulus.sources.readers import read_table
+from cumulus.sources.schemas import COUNTY_REPORTS
 from cumulus.streaming import county_stream as cs
 from cumulus.streaming import jobs as SJ
 from cumulus.streaming import state_stream as ss
@@ -88,3 +90,22 @@ def test_state_stream_late_dates(spark, base):
     _release(spark, staged, landing, 4)
     out = ss.run_state_daily_changes(spark, landing, f"{work}/out", f"{work}/out/ck")
     assert_same(out, base, R.STATE_DAILY_CHANGES)
+
+
+# Made-up reports: the later one moves county 1 from North to South.
+MOVED = [
+    (datetime.date(2021, 1, 1), "Ash", "North", 1, 10, 1, "y.csv", datetime.datetime(2021, 1, 2)),
+    (datetime.date(2021, 1, 1), "Elm", "North", 2, 5, 0, "y.csv", datetime.datetime(2021, 1, 2)),
+    (datetime.date(2021, 1, 1), "Ash", "South", 1, 11, 1, "y.csv", datetime.datetime(2021, 2, 2)),
+]
+
+
+def test_sums_follow_a_county_to_another_state_and_the_log_may_be_empty(spark, tmp_path):
+    landing = tmp_path / "landing"
+    spark.createDataFrame(MOVED[:2], COUNTY_REPORTS).coalesce(1).write.parquet(str(landing))
+    log = cs.run_revision_log(spark, str(landing), f"{tmp_path}/log", f"{tmp_path}/log/ck")
+    assert log.collect() == []
+    cs.run_state_county_sums(spark, str(landing), f"{tmp_path}/sums", f"{tmp_path}/sums/ck")
+    spark.createDataFrame(MOVED[2:], COUNTY_REPORTS).coalesce(1).write.mode("append").parquet(str(landing))
+    sums = cs.run_state_county_sums(spark, str(landing), f"{tmp_path}/sums", f"{tmp_path}/sums/ck")
+    assert {(r.state, r.counties, r.county_cases) for r in sums.collect()} == {("North", 1, 5), ("South", 1, 11)}
