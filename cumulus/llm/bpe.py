@@ -27,6 +27,8 @@ from cumulus.llm.tables import slices
 NONE = np.int32(2**31 - 1)
 #: Words beyond this length merge all equal pairs at once instead of one by one.
 SHORT_WORD = 64
+#: Distinct words remembered before the memory is emptied.
+REMEMBERED_WORDS = 400_000
 #: Chunks of common Latin characters, which split alike in every version of Unicode.
 SIMPLE = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]+").fullmatch
 
@@ -51,6 +53,7 @@ class BytePairs:
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
+        self.forget()
         letters = _byte_letters()
         self.letter = np.array([[vocab[c] for c in letters], [vocab[c + end] for c in letters]])
         self.byte = {c: i for i, c in enumerate(letters)}
@@ -60,6 +63,10 @@ class BytePairs:
         self.keys, self.rank = keys[order], order.astype(np.int32)
         self.made = np.array([vocab[a + b] for a, b in zip(left, right, strict=True)], np.int64)
 
+    def forget(self) -> None:
+        """Remember the special tokens alone, as ids; words come as bytes."""
+        self.known: dict[bytes | int, bytes] = {i: i.to_bytes(4, "little") for i in self.special.values()}
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
@@ -151,10 +158,11 @@ class BytePairs:
             simple.append(chunk)
             flat.extend(parts)
             counts.append(len(parts))
-        distinct = list({p for p in flat if isinstance(p, bytes)})
-        ids = dict(zip(distinct, self.words(distinct), strict=True))
-        ids |= {i: i.to_bytes(4, "little") for i in self.special.values()}
-        found = map(ids.__getitem__, flat)
+        if len(self.known) > REMEMBERED_WORDS:
+            self.forget()
+        new = list(set(flat).difference(self.known))
+        self.known.update(zip(new, self.words(new), strict=True))
+        found = map(self.known.__getitem__, flat)
         ids = {c: next(found) if n == 1 else b"".join(islice(found, n)) for c, n in zip(simple, counts, strict=True)}
         return [ids[c] for c in chunks]
 
