@@ -36,11 +36,13 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cumulus.ml.rows import as_vectors
+from cumulus.plans.storage import exists
 
 SEED = 42
 
@@ -72,6 +74,10 @@ def _save_json(spark, path: str, payload: dict) -> None:
     spark.createDataFrame([(json.dumps(payload),)], "model string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def _load_json(spark, path: str) -> dict:
+    return json.loads(spark.read.text(path).first()[0])
+
+
 class FittedModel:
     name: str
     key: str = "state"
@@ -150,6 +156,7 @@ class KNNModel(FittedModel):
 
     def save(self, path: str) -> None:
         self.train.write.mode("overwrite").parquet(path)
+        _save_json(None, f"{path}_settings", {"k": self.k, "chunk_rows": self.chunk_rows})
 
 
 @dataclass
@@ -205,16 +212,21 @@ class GaussianNaiveBayes:
         counts = _classes(train)
         eps = self.var_smoothing * max((r["v"] or 0.0) for r in overall)
         total = sum(counts.values())
-        scores, params = {}, {"eps": eps, "classes": {}}
+        params = {"eps": eps, "classes": {}}
         for c, n_c in counts.items():
             rows = sorted((r for r in per_class if r["label"] == c), key=lambda r: r["j"])
             means = [float(r["m"]) for r in rows]
             vars_ = [float(r["v"]) + eps for r in rows]
-            expr = F.lit(math.log(n_c / total))
-            for j, (m, v) in enumerate(zip(means, vars_)):
-                expr = expr + F.lit(-0.5 * math.log(2.0 * math.pi * v)) - (_x(j) - F.lit(m)) ** 2 / F.lit(2.0 * v)
-            scores[c] = expr
             params["classes"][str(c)] = {"prior": n_c / total, "means": means, "vars": vars_}
+        return self.model(params, key)
+
+    def model(self, params: dict, key: str = "state") -> ClassScoreModel:
+        scores = {}
+        for c, p in params["classes"].items():
+            expr = F.lit(math.log(p["prior"]))
+            for j, (m, v) in enumerate(zip(p["means"], p["vars"])):
+                expr = expr + F.lit(-0.5 * math.log(2.0 * math.pi * v)) - (_x(j) - F.lit(m)) ** 2 / F.lit(2.0 * v)
+            scores[int(c)] = expr
         return ClassScoreModel(self.name, scores, params, key)
 
 
@@ -259,15 +271,20 @@ class QuadraticDiscriminant:
                 cov = np.zeros((d, d))
             per_class.append({"label": c, "n": n_c, "mean": mean, "cov": cov})
         total = sum(r["n"] for r in per_class)
-        scores, params = {}, {"ridge": lam, "classes": {}}
+        params = {"ridge": lam, "classes": {}}
         for r in per_class:
-            c = int(r["label"])
-            m = r["mean"]
-            s = r["cov"]
-            s = s + lam * np.eye(d)
+            cov = r["cov"] + lam * np.eye(d)
+            params["classes"][str(r["label"])] = {"prior": r["n"] / total, "mean": r["mean"].tolist(), "cov": cov.tolist()}
+        return self.model(params, key)
+
+    def model(self, params: dict, key: str = "state") -> ClassScoreModel:
+        scores = {}
+        for c, known in params["classes"].items():
+            m, s = known["mean"], np.asarray(known["cov"])
+            d = len(m)
             sign, logdet = np.linalg.slogdet(s)
             p = np.linalg.inv(s)
-            base = math.log(r["n"] / total) - 0.5 * logdet
+            base = math.log(known["prior"]) - 0.5 * logdet
             dev = [_x(i) - F.lit(float(m[i])) for i in range(d)]
             quad = None
             for i in range(d):
@@ -275,8 +292,7 @@ class QuadraticDiscriminant:
                     coef = p[i, j] if i == j else 2.0 * p[i, j]
                     term = F.lit(float(coef)) * dev[i] * dev[j]
                     quad = term if quad is None else quad + term
-            scores[c] = F.lit(base) - F.lit(0.5) * quad
-            params["classes"][str(c)] = {"prior": r["n"] / total, "mean": m.tolist(), "cov": s.tolist()}
+            scores[int(c)] = F.lit(base) - F.lit(0.5) * quad
         return ClassScoreModel(self.name, scores, params, key)
 
 
@@ -362,7 +378,7 @@ def random_fourier_features(gamma: float, n_components: int = 256, seed: int = S
         def transform(df: DataFrame) -> DataFrame:
             return df.withColumn("features", rff(F.col("features")))
 
-        return transform, {"gamma": gamma, "components": n_components, "seed": seed}
+        return transform, {"gamma": gamma, "components": n_components, "seed": seed, "inputs": d}
 
     return build
 
@@ -606,6 +622,23 @@ class AdaBoost:
         return AdaBoostModel(self.name, stumps, key)
 
 
+def load_model(spark, name: str, path: str, key: str = "state") -> FittedModel:
+    """The fitted model that ``save`` wrote to ``path`` for the classifier called ``name``."""
+    if name == NearestNeighbors.name:
+        train = spark.read.parquet(path)
+        return KNNModel(name, train, train.count(), key=key, **_load_json(spark, f"{path}_settings"))
+    for family in (GaussianNaiveBayes, QuadraticDiscriminant):
+        if name == family.name:
+            return family().model(_load_json(spark, path), key)
+    if name == AdaBoost.name:
+        return AdaBoostModel(name, [Stump(**s) for s in _load_json(spark, path)["stumps"]], key)
+    model, transform, extra = DefaultParamsReader.loadParamsInstance(path, spark.sparkContext), None, {}
+    if exists(spark, f"{path}_features"):
+        extra = _load_json(spark, f"{path}_features")
+        transform, _ = random_fourier_features(extra["gamma"], extra["components"], extra["seed"])(extra["inputs"])
+    return MLlibModel(name, model, transform, key, extra)
+
+
 def all_classifiers() -> list:
     """The ten families, in scoreboard order."""
     return [

@@ -18,8 +18,9 @@ from cumulus.ml.trees import tree_nodes
 from cumulus.operators.features import FEATURE_COLUMNS
 from cumulus.plans import jobs as batch
 from cumulus.plans import reference_sql as R
-from cumulus.plans.storage import run_dir, write_table
+from cumulus.plans.storage import delivery_dir, exists, run_dir, write_table
 from cumulus.plans.study import SWEEP_KS
+from cumulus.sources.readers import table_path
 
 
 def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,6 +172,29 @@ def best_classifier_per_threshold(spark: SparkSession, base_dir: str) -> DataFra
     return best_per_group(threshold_sweep_scoreboard(spark, base_dir), "k")
 
 
+def score_states_with_saved_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict every complete state with the saved model that did best at each threshold.
+
+    The models of a delivery are fitted and saved once; later calls, also in new
+    sessions, load them from the shared folder.
+    """
+    inputs = ("county_reports", "state_reports", "mask_survey", "college_reports")
+    out = delivery_dir(spark, "saved_models", *[table_path(base_dir, name) for name in inputs])
+    if not exists(spark, f"{out}/scoreboard/_SUCCESS"):
+        run_sweep(spark, sweep_rows(spark, base_dir), out)
+    chosen = best_per_group(spark.read.parquet(f"{out}/scoreboard"), "k").select("k", "clf").collect()
+    states = batch.label_threshold_sweep(spark, base_dir).dropna(subset=FEATURE_COLUMNS)
+    features = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]).alias("features")
+    scored = spark.createDataFrame([], "k double, state string, clf string, label int, prediction int")
+    for k, clf in chosen:
+        at_k = states.where(F.col("k") == k)
+        model = C.load_model(spark, clf, f"{out}/models/k={k}/{_slug(clf)}")
+        found = model.predict(at_k.select("state", features, F.lit(0).alias("label"))).select("state", "prediction")
+        known = at_k.select("k", "state", F.lit(clf).alias("clf"), "label")
+        scored = scored.unionByName(known.join(found, "state"))
+    return scored
+
+
 def decision_tree_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodes of the depth-5 tree fitted at each label threshold, with feature names."""
     rows = sweep_rows(spark, base_dir)
