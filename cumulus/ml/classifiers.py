@@ -5,18 +5,21 @@ Training and scoring rows stay distributed; only model-sized results (means,
 covariances, tree splits, weights) reach the driver. Input rows carry
 ``key, features array<double>, label int``.
 
-* Nearest neighbours: exact. Training rows are cut into chunks of a bounded
-  size; each chunk is broadcast in turn (its size is checked by counting) and
-  scored against the test rows with NumPy in Arrow batches, keeping the three
-  best per test row and chunk; a final window keeps the three best overall.
+* Nearest neighbours: exact. Training and test rows are cut into blocks of a
+  bounded size, which meet on the executors; each pair of blocks keeps the three
+  best per test row, and a final window keeps the three best overall.
 * Gaussian naive Bayes and QDA: class moments by Spark aggregates; scoring is
   a column expression.
-* Linear SVM, decision tree, random forest, perceptron network: MLlib.
+* Linear SVM, decision tree, random forest: MLlib.
+* Neural network: loss and gradient are summed over the rows on the executors;
+  the driver holds the weights and takes the L-BFGS steps.
 * RBF SVM and Gaussian process: stated approximations through seeded random
   Fourier features (Rahimi and Recht, 2007) and a linear MLlib model.
 * AdaBoost: discrete boosting of one-split trees over a weight column; each
   round's split search is a single grouped aggregate of weighted class
   histograms, and each stump is applied as a column expression.
+
+Without training rows, every model predicts 0.
 """
 
 from __future__ import annotations
@@ -33,7 +36,6 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.util import DefaultParamsReader
@@ -101,58 +103,37 @@ class KNNModel(FittedModel):
     chunk_rows: int = 20000
     key: str = "state"
 
-    def _chunk_scores(self, rows: DataFrame, chunk: pd.DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        x_train = np.asarray(chunk["features"].tolist(), dtype=np.float64)
-        names = chunk[self.key].astype(str).to_numpy()
-        labels = chunk["label"].to_numpy().astype(np.int64)
-        bc = spark.sparkContext.broadcast((x_train, names, labels))
-        k, key = self.k, self.key
-        block = max(1, 4_000_000 // max(1, x_train.size))
-
-        def top_k(batches):
-            xt, nm, lb = bc.value
-            for pdf in batches:
-                out_key, out_label, c_dist, c_name, c_label = [], [], [], [], []
-                q = np.asarray(pdf["features"].tolist(), dtype=np.float64)
-                for s in range(0, len(q), block):
-                    d2 = ((q[s : s + block, None, :] - xt[None, :, :]) ** 2).sum(axis=2)
-                    kk = min(k, d2.shape[1])
-                    kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-                    for i in range(d2.shape[0]):
-                        cand = np.nonzero(d2[i] <= kth[i])[0]
-                        best = sorted(cand, key=lambda j: (d2[i, j], nm[j]))[:kk]
-                        for j in best:
-                            out_key.append(pdf[key].iat[s + i])
-                            out_label.append(pdf["label"].iat[s + i])
-                            c_dist.append(float(d2[i, j]))
-                            c_name.append(nm[j])
-                            c_label.append(int(lb[j]))
-                yield pd.DataFrame(
-                    {key: out_key, "label": out_label, "_d": c_dist, "_n": c_name, "_l": c_label}
-                )
-
-        schema = f"{key} string, label int, _d double, _n string, _l int"
-        return rows.select(key, "features", "label").mapInPandas(top_k, schema)
-
     def predict(self, rows: DataFrame) -> DataFrame:
-        n_chunks = max(1, math.ceil(self.n_train / self.chunk_rows))
-        tagged = self.train.withColumn("_c", F.pmod(F.xxhash64(self.key), F.lit(n_chunks)))
-        parts = None
-        for c in range(n_chunks):
-            chunk = tagged.where(F.col("_c") == c).select(self.key, "features", "label").toPandas()
-            if chunk.empty:
-                continue
-            scored = self._chunk_scores(rows, chunk)
-            parts = scored if parts is None else parts.unionByName(scored)
-        if parts is None:
-            raise ValueError("nearest neighbours needs training rows")
-        w = Window.partitionBy(self.key).orderBy("_d", "_n")
-        best = parts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= self.k)
-        votes = best.groupBy(self.key, "label").agg(F.sum("_l").alias("_pos"), F.count(F.lit(1)).alias("_cnt"))
-        return votes.select(
-            self.key, "label", (F.col("_pos") * 2 > F.col("_cnt")).cast("int").alias("prediction")
-        )
+        if self.n_train == 0:
+            return rows.select(self.key, "label", F.lit(0).alias("prediction"))
+        key, k = self.key, self.k
+        train_blocks = math.ceil(self.n_train / self.chunk_rows)
+        test_blocks = max(1, math.ceil(rows.count() / self.chunk_rows))
+
+        def in_blocks(side: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
+            met = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
+            return side.select(key, "features", "label", F.pmod(F.xxhash64(key), F.lit(n)).cast("int").alias(own), met)
+
+        def nearest(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+            found = []
+            if len(test) and len(train):
+                train = train.sort_values(key, kind="stable")
+                known, labels = np.stack(train["features"]), train["label"].to_numpy()
+                names = train[key].to_numpy()
+                for name, label, x in zip(test[key], test["label"], test["features"]):
+                    far = ((known - x) ** 2).sum(axis=1)
+                    for j in np.argsort(far, kind="stable")[:k]:
+                        found.append((name, label, far[j], names[j], labels[j]))
+            return pd.DataFrame(found, columns=[key, "label", "_d", "_n", "_l"])
+
+        types = {f.name: f.dataType.simpleString() for f in rows.schema}
+        schema = f"{key} {types[key]}, label int, _d double, _n {types[key]}, _l int"
+        test = in_blocks(rows, "_test", test_blocks, "_train", train_blocks).groupBy("_test", "_train")
+        train = in_blocks(self.train, "_train", train_blocks, "_test", test_blocks).groupBy("_test", "_train")
+        w = Window.partitionBy(key).orderBy("_d", "_n")
+        best = test.cogroup(train).applyInPandas(nearest, schema).withColumn("_r", F.row_number().over(w))
+        votes = best.where(F.col("_r") <= k).groupBy(key, "label").agg(F.avg("_l").alias("_share"))
+        return votes.select(key, "label", (F.col("_share") > 0.5).cast("int").alias("prediction"))
 
     def save(self, path: str) -> None:
         self.train.write.mode("overwrite").parquet(path)
@@ -210,7 +191,7 @@ class GaussianNaiveBayes:
         per_class = long.groupBy("label", "j").agg(F.avg("x").alias("m"), F.var_pop("x").alias("v")).collect()
         overall = long.groupBy("j").agg(F.var_pop("x").alias("v")).collect()
         counts = _classes(train)
-        eps = self.var_smoothing * max((r["v"] or 0.0) for r in overall)
+        eps = self.var_smoothing * max(((r["v"] or 0.0) for r in overall), default=0.0)
         total = sum(counts.values())
         params = {"eps": eps, "classes": {}}
         for c, n_c in counts.items():
@@ -248,6 +229,8 @@ class QuadraticDiscriminant:
     ridge: float = 1e-3
 
     def fit(self, train: DataFrame, key: str = "state") -> ClassScoreModel:
+        if train.isEmpty():
+            return self.model({"classes": {}}, key)
         d = _n_features(train)
         vec = as_vectors(train)
         overall = vec.select(Summarizer.metrics("variance").summary(F.col("fv")).alias("s")).collect()[0]["s"]
@@ -333,10 +316,10 @@ class MLlibClassifier:
     feature_map: Callable[[int], tuple[Callable[[DataFrame], DataFrame], dict]] | None = None
     rows_per_partition: int = 50000
 
-    def fit(self, train: DataFrame, key: str = "state") -> MLlibModel:
+    def fit(self, train: DataFrame, key: str = "state") -> FittedModel:
         n = train.count()
         if n == 0:
-            raise ValueError(f"{self.name}: no training rows")
+            return ClassScoreModel(self.name, {}, {"classes": {}}, key)
         d = _n_features(train)
         transform, extra = (None, {})
         if self.feature_map is not None:
@@ -432,15 +415,121 @@ def random_forest(max_depth: int = 5, n_trees: int = 10) -> MLlibClassifier:
     )
 
 
-def neural_net(hidden: int = 100, max_iter: int = 1000) -> MLlibClassifier:
-    """One hidden layer of 100 units. MLlib's network uses sigmoid hidden units
-    and L-BFGS and has no L2 penalty parameter: a documented deviation."""
-    return MLlibClassifier(
-        "Neural Net",
-        lambda n, d: MultilayerPerceptronClassifier(
-            featuresCol="fv", labelCol="label", layers=[d, hidden, 2], maxIter=max_iter, seed=SEED
-        ),
-    )
+# --------------------------------------------------------------- neural network
+
+
+def _layers(weights: np.ndarray, d: int, hidden: int) -> list[np.ndarray]:
+    """Hidden weights and biases, output weights and biases, as views of one vector."""
+    cuts = np.cumsum([d * hidden, hidden, hidden * 2])
+    w1, b1, w2, b2 = np.split(weights, cuts)
+    return [w1.reshape(d, hidden), b1, w2.reshape(hidden, 2), b2]
+
+
+def _loss_sums(weights: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int) -> np.ndarray:
+    """Cross-entropy of a block of rows and its gradient, summed over the rows, as one vector."""
+    w1, b1, w2, b2 = _layers(weights, x.shape[1], hidden)
+    active = np.maximum(x @ w1 + b1, 0.0)
+    out = active @ w2 + b2
+    log_p = out - np.logaddexp(out[:, :1], out[:, 1:])
+    miss = np.exp(log_p)
+    miss[np.arange(len(y)), y] -= 1.0
+    back = (miss @ w2.T) * (active > 0)
+    loss = -log_p[np.arange(len(y)), y].sum()
+    return np.concatenate([[loss], (x.T @ back).ravel(), back.sum(0), (active.T @ miss).ravel(), miss.sum(0)])
+
+
+def minimise(loss: Callable, weights: np.ndarray, max_iter: int, tol: float = 1e-6, memory: int = 10) -> np.ndarray:
+    """L-BFGS with step halving. ``loss`` maps weights to (value, gradient)."""
+    value, slope = loss(weights)
+    pairs: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(max_iter):
+        step, shares = slope.copy(), []
+        for s, y in reversed(pairs):
+            shares.append(s @ step / (s @ y))
+            step -= shares[-1] * y
+        step *= pairs[-1][0] @ pairs[-1][1] / (pairs[-1][1] @ pairs[-1][1]) if pairs else 1.0 / max(1.0, np.linalg.norm(slope))
+        for (s, y), share in zip(pairs, reversed(shares)):
+            step += s * (share - y @ step / (s @ y))
+        size = 1.0
+        new_value, new_slope = loss(weights - step)
+        while not new_value <= value - 1e-4 * size * (slope @ step) and size > 1e-9:
+            size /= 2.0
+            new_value, new_slope = loss(weights - size * step)
+        gain = value - new_value
+        if not gain > 0.0:
+            break
+        s, y = -size * step, new_slope - slope
+        if s @ y > 1e-12 * (y @ y):
+            pairs = [*pairs, (s, y)][-memory:]
+        weights, value, slope = weights + s, new_value, new_slope
+        if gain <= tol * max(1.0, abs(value)):
+            break
+    return weights
+
+
+@dataclass
+class NeuralNetModel(FittedModel):
+    name: str
+    weights: np.ndarray
+    inputs: int
+    hidden: int
+    key: str = "state"
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        w1, b1, w2, b2 = _layers(self.weights, self.inputs, self.hidden)
+
+        @pandas_udf("int")
+        def larger_output(features: pd.Series) -> pd.Series:
+            out = np.maximum(np.stack(features) @ w1 + b1, 0.0) @ w2 + b2
+            return pd.Series((out[:, 1] > out[:, 0]).astype("int32"))
+
+        return rows.select(self.key, "label", larger_output("features").alias("prediction"))
+
+    def save(self, path: str) -> None:
+        _save_json(None, path, {"weights": self.weights.tolist(), "inputs": self.inputs, "hidden": self.hidden})
+
+
+@dataclass
+class NeuralNet:
+    """One hidden layer of rectified units and two outputs, trained by L-BFGS.
+
+    The loss is the mean cross-entropy plus ``penalty`` / (2 n) times the sum of
+    squared weights (biases are free). Each evaluation is one Spark job that sums
+    loss and gradient over blocks of rows; only those sums reach the driver.
+    """
+
+    name: str = "Neural Net"
+    hidden: int = 100
+    penalty: float = 1.0
+    max_iter: int = 1000
+    rows_per_partition: int = 50000
+
+    def fit(self, train: DataFrame, key: str = "state") -> FittedModel:
+        n = train.count()
+        if n == 0:
+            return ClassScoreModel(self.name, {}, {"classes": {}}, key)
+        d, hidden = _n_features(train), self.hidden
+
+        def block(rows):
+            held = list(rows)
+            if held:
+                yield np.array([r["features"] for r in held], dtype=float), np.array([r["label"] for r in held])
+
+        ordered = train.orderBy(key).select("features", "label")
+        blocks = ordered.coalesce(math.ceil(n / self.rows_per_partition)).rdd.mapPartitions(block).persist()
+        is_weight = np.repeat([1.0, 0.0, 1.0, 0.0], [d * hidden, hidden, hidden * 2, 2])
+
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            sums = blocks.map(lambda b: _loss_sums(weights, *b, hidden)).treeReduce(np.add) / n
+            held_back = self.penalty / n * weights * is_weight
+            return sums[0] + held_back @ weights / 2.0, sums[1:] + held_back
+
+        rng = np.random.default_rng(SEED)
+        start = rng.uniform(-1.0, 1.0, is_weight.size) * math.sqrt(6.0 / (d + hidden)) * is_weight
+        try:
+            return NeuralNetModel(self.name, minimise(loss, start, self.max_iter), d, hidden, key)
+        finally:
+            blocks.unpersist()
 
 
 # --------------------------------------------------------------- AdaBoost
@@ -577,7 +666,7 @@ class AdaBoost:
     def fit(self, train: DataFrame, key: str = "state") -> AdaBoostModel:
         n = train.count()
         if n == 0:
-            raise ValueError("AdaBoost: no training rows")
+            return AdaBoostModel(self.name, [], key)
         d = _n_features(train)
         cands = candidate_thresholds(train, d, self.max_bins)
         bins = _bin_column(cands)
@@ -597,6 +686,7 @@ class AdaBoost:
             )
             if previous is not None:
                 previous.unpersist()
+            previous = data  # the next weights are computed from these
             j, thr, lp, rp, err = best_stump(hist, cands)
             stump = Stump(j, thr, lp, rp, 1.0)
             if err <= 0.0:
@@ -615,10 +705,10 @@ class AdaBoost:
             )
             if (t + 1) % self.checkpoint_every == 0:
                 data = data.checkpoint(eager=True)
-                previous = None
             else:
                 data = data.persist()
-                previous = data
+        for held in (previous, data):
+            held.unpersist()
         return AdaBoostModel(self.name, stumps, key)
 
 
@@ -632,6 +722,11 @@ def load_model(spark, name: str, path: str, key: str = "state") -> FittedModel:
             return family().model(_load_json(spark, path), key)
     if name == AdaBoost.name:
         return AdaBoostModel(name, [Stump(**s) for s in _load_json(spark, path)["stumps"]], key)
+    if not exists(spark, f"{path}/metadata"):
+        params = _load_json(spark, path)
+        if "weights" in params:
+            return NeuralNetModel(name, np.array(params["weights"]), params["inputs"], params["hidden"], key)
+        return ClassScoreModel(name, {}, params, key)  # fitted without training rows
     model, transform, extra = DefaultParamsReader.loadParamsInstance(path, spark.sparkContext), None, {}
     if exists(spark, f"{path}_features"):
         extra = _load_json(spark, f"{path}_features")
@@ -648,7 +743,7 @@ def all_classifiers() -> list:
         gaussian_process(),
         decision_tree(),
         random_forest(),
-        neural_net(),
+        NeuralNet(),
         AdaBoost(),
         GaussianNaiveBayes(),
         QuadraticDiscriminant(),

@@ -18,7 +18,7 @@ from cumulus.ml.trees import tree_nodes
 from cumulus.operators.features import FEATURE_COLUMNS
 from cumulus.plans import jobs as batch
 from cumulus.plans import reference_sql as R
-from cumulus.plans.storage import delivery_dir, exists, run_dir, write_table
+from cumulus.plans.storage import delivery_dir, exists, mark_complete, run_dir, write_table
 from cumulus.plans.study import SWEEP_KS
 from cumulus.sources.readers import table_path
 
@@ -86,8 +86,8 @@ def random_forest_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def neural_net_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One hidden layer of 100 units, up to 1000 iterations."""
-    return _predict_with(C.neural_net(), spark, base_dir)
+    """One hidden layer of 100 units with an L2 penalty of 1, up to 1000 iterations."""
+    return _predict_with(C.NeuralNet(), spark, base_dir)
 
 
 def adaboost_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,11 +108,9 @@ def qda_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def binary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts and metrics of the two classifiers with fixed predictions."""
     train, test = split(model_rows(spark, base_dir))
-    preds = [
-        clf.fit(train).predict(test).withColumn("clf", F.lit(clf.name))
-        for clf in (C.NearestNeighbors(), C.GaussianNaiveBayes())
-    ]
-    return confusion_metrics(reduce(DataFrame.unionByName, preds), ["clf"])
+    fixed = (C.NearestNeighbors(), C.GaussianNaiveBayes())
+    preds = [clf.fit(train).predict(test).withColumn("clf", F.lit(clf.name)) for clf in fixed]
+    return confusion_metrics(reduce(DataFrame.unionByName, preds), ["clf"], [(clf.name,) for clf in fixed])
 
 
 def classifier_scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +133,8 @@ def run_sweep(spark: SparkSession, rows: DataFrame, out: str, ks=SWEEP_KS, class
 
     All (k, classifier) fits are independent and are submitted together (see
     ``fit_all``); predictions of every fit are scored in one grouped
-    aggregate. Returns (scoreboard, {k: {name: model}}).
+    aggregate. A model that an earlier, stopped run saved in ``out`` is loaded
+    instead of fitted. Returns (scoreboard, {k: {name: model}}).
     """
     tasks = []
     for k in ks:
@@ -144,8 +143,13 @@ def run_sweep(spark: SparkSession, rows: DataFrame, out: str, ks=SWEEP_KS, class
         for clf in classifiers() if classifiers else C.all_classifiers():
 
             def run(k=k, clf=clf, train=train, test=test):
-                model = clf.fit(train)
-                model.save(f"{out}/models/k={k}/{_slug(clf.name)}")
+                saved = f"{out}/models/k={k}/{_slug(clf.name)}"
+                if exists(rows.sparkSession, f"{saved}_complete/_SUCCESS"):
+                    model = C.load_model(rows.sparkSession, clf.name, saved)
+                else:
+                    model = clf.fit(train)
+                    model.save(saved)
+                    mark_complete(rows.sparkSession, f"{saved}_complete")
                 pred = model.predict(test).select(F.lit(float(k)).alias("k"), F.lit(clf.name).alias("clf"), "*")
                 return k, clf.name, model, pred
 
@@ -155,7 +159,7 @@ def run_sweep(spark: SparkSession, rows: DataFrame, out: str, ks=SWEEP_KS, class
     for k, name, model, _ in results:
         all_models.setdefault(k, {})[name] = model
     union = reduce(DataFrame.unionByName, [pred for *_, pred in results])
-    board = confusion_metrics(union, ["k", "clf"]).select("k", "clf", "accuracy", "precision", "recall", "f1")
+    board = confusion_metrics(union, ["k", "clf"], [(float(k), name) for k, name, *_ in results]).select("k", "clf", "accuracy", "precision", "recall", "f1")
     write_table(board.coalesce(1), f"{out}/scoreboard")
     return spark.read.parquet(f"{out}/scoreboard"), all_models
 

@@ -66,6 +66,8 @@ def test_metrics_hand_cases(spark):
     assert abs(x.f1 - 2 / 3) < 1e-12
     y = got["y"]
     assert (y.accuracy, y.precision, y.recall, y.f1) == (1.0, 0.0, 0.0, 0.0)
+    none = confusion_metrics(df.where("false"), ["clf"], [("x",), ("y",)]).collect()
+    assert sorted(map(tuple, none)) == [(name, 0, 0, 0, 0, None, 0.0, 0.0, 0.0) for name in "xy"]
 
 
 def _ring(spark, n=120):
