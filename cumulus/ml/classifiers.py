@@ -425,17 +425,25 @@ def _layers(weights: np.ndarray, d: int, hidden: int) -> list[np.ndarray]:
     return [w1.reshape(d, hidden), b1, w2.reshape(hidden, 2), b2]
 
 
-def _loss_sums(weights: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int) -> np.ndarray:
-    """Cross-entropy of a block of rows and its gradient, summed over the rows, as one vector."""
-    w1, b1, w2, b2 = _layers(weights, x.shape[1], hidden)
-    active = np.maximum(x @ w1 + b1, 0.0)
-    out = active @ w2 + b2
-    log_p = out - np.logaddexp(out[:, :1], out[:, 1:])
-    miss = np.exp(log_p)
-    miss[np.arange(len(y)), y] -= 1.0
-    back = (miss @ w2.T) * (active > 0)
-    loss = -log_p[np.arange(len(y)), y].sum()
-    return np.concatenate([[loss], (x.T @ back).ravel(), back.sum(0), (active.T @ miss).ravel(), miss.sum(0)])
+def loss_sums(hidden: int) -> Callable:
+    """A function that sums the cross-entropy of a block of rows and its gradient, as one vector.
+
+    It is sent to the tasks as a whole, so executors need no copy of this package.
+    """
+
+    def sums(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        d, rows = x.shape[1], np.arange(len(y))
+        w1, b1, w2, b2 = np.split(weights, np.cumsum([d * hidden, hidden, hidden * 2]))
+        active = np.maximum(x @ w1.reshape(d, hidden) + b1, 0.0)
+        out = active @ w2.reshape(hidden, 2) + b2
+        log_p = out - np.logaddexp(out[:, :1], out[:, 1:])
+        miss = np.exp(log_p)
+        miss[rows, y] -= 1.0
+        back = (miss @ w2.reshape(hidden, 2).T) * (active > 0)
+        slopes = [x.T @ back, back.sum(0), active.T @ miss, miss.sum(0)]
+        return np.concatenate([[-log_p[rows, y].sum()], *(part.ravel() for part in slopes)])
+
+    return sums
 
 
 def minimise(loss: Callable, weights: np.ndarray, max_iter: int, tol: float = 1e-6, memory: int = 10) -> np.ndarray:
@@ -508,7 +516,7 @@ class NeuralNet:
         n = train.count()
         if n == 0:
             return ClassScoreModel(self.name, {}, {"classes": {}}, key)
-        d, hidden = _n_features(train), self.hidden
+        d, hidden, of_block = _n_features(train), self.hidden, loss_sums(self.hidden)
 
         def block(rows):
             held = list(rows)
@@ -520,7 +528,7 @@ class NeuralNet:
         is_weight = np.repeat([1.0, 0.0, 1.0, 0.0], [d * hidden, hidden, hidden * 2, 2])
 
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = blocks.map(lambda b: _loss_sums(weights, *b, hidden)).treeReduce(np.add) / n
+            sums = blocks.map(lambda b: of_block(weights, *b)).treeReduce(lambda a, b: a + b) / n
             held_back = self.penalty / n * weights * is_weight
             return sums[0] + held_back @ weights / 2.0, sums[1:] + held_back
 

@@ -54,7 +54,7 @@ def test_larger_penalty_gives_smaller_weights(spark):
 def test_network_gradient_matches_differences():
     rng = np.random.default_rng(1)
     x, y, weights = rng.normal(size=(9, 3)), rng.integers(0, 2, 9), rng.normal(size=3 * 4 + 4 + 4 * 2 + 2)
-    slope = C._loss_sums(weights, x, y, 4)[1:]
+    slope = C.loss_sums(4)(weights, x, y)[1:]
     for j, unit in enumerate(np.eye(weights.size) * 1e-6):
-        rise = C._loss_sums(weights + unit, x, y, 4)[0] - C._loss_sums(weights - unit, x, y, 4)[0]
+        rise = C.loss_sums(4)(weights + unit, x, y)[0] - C.loss_sums(4)(weights - unit, x, y)[0]
         assert abs(rise / 2e-6 - slope[j]) < 1e-5
