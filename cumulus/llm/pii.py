@@ -36,6 +36,12 @@ _DIGIT = re.compile("[0-9]")
 _FILLER = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 _FORM = re.compile(r"[0-9+(][0-9()./+-]*[0-9]|[^\s@]+@[^\s@]+")
 _BEFORE = re.compile(r"(\S+)\s+(\S+)\s+\Z")
+#: A number that reaches the end of a chunk, one that a later chunk carries on, and what can stand between the two.
+_BEGUN = re.compile(r"(?<!\w)(?<![0-9].)[+(]*[0-9][0-9()./+-]*\Z")
+_GOES_ON = re.compile(r"[(./-]*[0-9][0-9()./-]*(?=\W*\Z)")
+_GAP = re.compile(r"[^\S\r\n]{1,3}(?:[()./-][^\S\r\n]{1,3})?")
+#: Digits of the shortest identifier found by context, and of a chunk that no later one carries on.
+LEAST_DIGITS, WHOLE_DIGITS = 7, 10
 
 SPAN = "struct<kind:int,start:int,end:int>"
 
@@ -67,24 +73,60 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def contexts(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[tuple[int | None, int, int, str, str]]:
-    """(kind, start, end, pattern, instance) of seeds and of other chunks with a digit or @.
+def _digits(text: str) -> int:
+    return len(_DIGIT.findall(text))
 
-    The pattern is the two words before. Other chunks have no kind; those without the form
-    of an identifier have an empty instance and only count against their pattern.
+
+def candidates(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, instance) of what has a digit or @ outside of seeds; without the form of an identifier, the instance is empty.
+
+    Numbers can be written in groups, as in (415) 555-7788: groups with only spaces, brackets,
+    dots, dashes or slashes between them are one number, up to ``LONGEST`` characters. A dot
+    before a space ends a number that is long enough.
     """
-    found = [(kind, start, end, text[start:end]) for start, kind, end in seeds]
-    i = 0
+    i, begun, parts = 0, 0, []  # parts: spans of the chunks that make up one number, which starts at begun
+
+    def closed() -> tuple[int, int, str]:
+        (start, end), last = parts[0], parts[-1]
+        chunk = text[start:end] if end - start <= LONGEST else ""
+        if len(parts) > 1:
+            end = last[0] + _GOES_ON.match(text[slice(*last)]).end()
+            number = text[begun:end].rstrip("()./-")
+            return (begun, begun + len(number), number) if _digits(number) >= LEAST_DIGITS else (start, end, "")
+        core = _FORM.search(chunk)
+        if core and ("@" in core[0] or _digits(core[0]) >= LEAST_DIGITS):
+            return start + core.start(), start + core.end(), core[0]
+        return start, end, ""
+
     for m in _FILLER.finditer(text) if seeds or "@" in text or _DIGIT.search(text) else ():
         while i < len(seeds) and seeds[i][2] <= m.start():
             i += 1
         if i < len(seeds) and seeds[i][0] < m.end():
             continue
-        core = _FORM.search(m[0]) if len(m[0]) <= LONGEST else None
-        if core and ("@" in core[0] or len(_DIGIT.findall(core[0])) >= 7):
-            found.append((None, m.start() + core.start(), m.start() + core.end(), core[0]))
-        else:
-            found.append((None, *m.span(), ""))
+        if parts:
+            start, end = parts[-1]
+            if m.end() - begun <= LONGEST and _GAP.fullmatch(text, end, m.start()) and _GOES_ON.match(m[0]):
+                before = text[max(start, begun) : end]
+                number = _BEGUN.search(before)
+                ended = before.endswith(".") and _digits(text[begun:end]) >= LEAST_DIGITS
+                if number and not ended and _digits(number[0]) < WHOLE_DIGITS:
+                    parts.append(m.span())
+                    continue
+            yield closed()
+        number = _BEGUN.search(m[0]) if m.end() - m.start() <= LONGEST else None
+        begun, parts = m.start() + number.start() if number else m.start(), [m.span()]
+    if parts:
+        yield closed()
+
+
+def contexts(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[tuple[int | None, int, int, str, str]]:
+    """(kind, start, end, pattern, instance) of seeds and of other chunks with a digit or @.
+
+    The pattern is the two words before. Other chunks have no kind; those without the form
+    of an identifier have an empty instance and only count against their pattern.
+    """
+    found = [(kind, start, end, text[start:end]) for start, kind, end in seeds]
+    found += [(None, *c) for c in candidates(text, seeds)]
     for kind, start, end, instance in found:
         if before := _BEFORE.search(text, max(0, start - LONGEST), start):
             yield kind, start, end, f"{before[1]} {before[2]}".lower(), instance

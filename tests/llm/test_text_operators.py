@@ -198,8 +198,33 @@ def test_personal_data_by_form_and_context(spark):
     assert pii.redact(docs).columns == docs.columns and pii.redact(empty(docs)).count() == 0
 
 
+def test_numbers_in_groups_are_found_by_context(spark):
+    """Numbers are made up."""
+    rows = [f"Hello there, my number is +1 415 555 {1000 + i} thanks" for i in range(60)]
+    groups = ["415 555 7788", "(415) 555-7788", "415-555-7788", "1 415 555 7788", "415 - 555 - 7788", "0171/555 77 88", "415. 555. 7788"]
+    docs = spark.createDataFrame([*enumerate([*rows, *(f"so my number is {g}, ok" for g in groups)])], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in pii.redact(docs).collect()}
+    assert [found[60 + i] for i in range(len(groups))] == ["so my number is [phone], ok"] * len(groups)
+
+
+def test_where_numbers_in_groups_end():
+    """Numbers are made up."""
+    cases = {
+        "is 415-555-7788 24 hours": ["415-555-7788", ""],
+        "is 555 1234. 30 came": ["555 1234", ""],
+        "is 415 555\n7788 and": ["", ""],
+        "is 555 12th street 4": ["", "", ""],
+        "at 12:30 555 7788 or": ["", "555 7788"],
+        "is 415 555 7788 a.b@c 12": ["415 555 7788", "a.b@c", ""],
+    }
+    for text, want in cases.items():
+        found = [*pii.candidates(text, [])]
+        assert [c[2] for c in found] == want
+        assert all(text[start:end] == instance for start, end, instance in found if instance)
+
+
 def test_long_texts_without_personal_data_take_linear_time():
-    for text in ("a" * 2_000_000, "1" * 2_000_000, "@" * 500_000, "1." * 500_000):
+    for text in ("a" * 2_000_000, "1" * 2_000_000, "@" * 500_000, "1." * 500_000, "1 " * 500_000, "1" + " " * 1_000_000 + "1"):
         assert [*pii.contexts(text, pii.known_forms(text))] is not None
 
 
