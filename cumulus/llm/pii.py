@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +41,8 @@ _BEFORE = re.compile(r"(\S+)\s+(\S+)\s+\Z")
 _BEGUN = re.compile(r"(?<!\w)(?<![0-9].)[+(]*[0-9][0-9()./+-]*\Z")
 _GOES_ON = re.compile(r"[(./-]*[0-9][0-9()./-]*(?=\W*\Z)")
 _GAP = re.compile(r"[^\S\r\n]{1,3}(?:[()./-][^\S\r\n]{1,3})?")
+#: Punctuation around a chunk that doesn't make it another one.
+_AROUND = ".,;:!?()[]\"'"
 #: Digits of the shortest identifier found by context, and of a chunk that no later one carries on.
 LEAST_DIGITS, WHOLE_DIGITS = 7, 10
 
@@ -73,6 +76,10 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _hashed(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def _digits(text: str) -> int:
     return len(_DIGIT.findall(text))
 
@@ -119,25 +126,27 @@ def candidates(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[tuple[i
         yield closed()
 
 
-def contexts(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[tuple[int | None, int, int, str, str]]:
-    """(kind, start, end, pattern, instance) of seeds and of other chunks with a digit or @.
+def contexts(text: str, seeds: list[tuple[int, int, int]]) -> Iterator[tuple[int | None, int, int, str, str | None, int | None]]:
+    """(kind, start, end, pattern, instance, filler) of seeds and of other chunks with a digit or @.
 
     The pattern is the two words before. Other chunks have no kind; those without the form
-    of an identifier have an empty instance and only count against their pattern.
+    of an identifier have a hash of their text, filler, in place of an instance, and only
+    count against their pattern.
     """
     found = [(kind, start, end, text[start:end]) for start, kind, end in seeds]
     found += [(None, *c) for c in candidates(text, seeds)]
     for kind, start, end, instance in found:
         if before := _BEFORE.search(text, max(0, start - LONGEST), start):
-            yield kind, start, end, f"{before[1]} {before[2]}".lower(), instance
+            filler = None if instance else _hashed(text[start:end].strip(_AROUND))
+            yield kind, start, end, f"{before[1]} {before[2]}".lower(), instance or None, filler
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """Known forms and contexts of whole texts: doc_id, text_hash, base, contexts."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, text_hash long, base array<{SPAN}>, contexts array<struct<kind:int,start:int,end:int,pattern:string,instance:string>>"
+    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, text_hash long, base array<{SPAN}>, contexts array<struct<kind:int,start:int,end:int,pattern:string,instance:string,filler:long>>"
     spans = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-    around = pa.list_(pa.struct([*spans.value_type, ("pattern", pa.string()), ("instance", pa.string())]))
+    around = pa.list_(pa.struct([*spans.value_type, ("pattern", pa.string()), ("instance", pa.string()), ("filler", pa.int64())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -145,7 +154,7 @@ def scan(docs: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 seeds = known_forms(text or "")
                 base.append([{"kind": k, "start": s, "end": e} for s, k, e in seeds])
-                seen.append([dict(zip(("kind", "start", "end", "pattern", "instance"), c)) for c in contexts(text or "", seeds)])
+                seen.append([dict(zip(around.value_type.names, c)) for c in contexts(text or "", seeds)])
             out = batch.drop_columns(["text"]).append_column("base", pa.array(base, spans))
             yield out.append_column("contexts", pa.array(seen, around))
 
@@ -156,14 +165,15 @@ def bootstrap(found: DataFrame) -> DataFrame:
     """Instances that confident patterns make identifiers: instance, kind.
 
     ``found`` has the contexts of all documents. A pattern's confidence in a kind is the
-    sum of its instances' scores over the number of what follows it, plus one; an instance's
-    score is the chance that not all of its patterns are wrong.
+    sum of its instances' scores over the number of different chunks that follow it, plus one;
+    copies of a text count once. An instance's score is the chance that not all of its patterns
+    are wrong.
     """
-    seen = found.select(F.explode("contexts").alias("c")).groupBy("c.pattern", "c.instance")
-    edges = written(seen.agg(F.max("c.kind").alias("kind"), F.count("*").alias("n")), "contexts")
+    seen = found.select(F.explode("contexts").alias("c")).groupBy("c.pattern", "c.instance", "c.filler")
+    edges = written(seen.agg(F.max("c.kind").alias("kind")), "contexts")
     seeds = edges.where("kind is not null").select("instance", "kind").distinct().withColumn("score", F.lit(1.0))
-    open_ = edges.where("kind is null and instance != ''").select("pattern", "instance")
-    follows = edges.groupBy("pattern").agg(F.sum(F.when(F.col("instance") == "", F.col("n")).otherwise(1)).alias("total"))
+    open_ = edges.where("kind is null and instance is not null").select("pattern", "instance")
+    follows = edges.groupBy("pattern").agg(F.count("*").alias("total"))
     known = seeds
     for _ in range(ROUNDS):
         strength = edges.select("pattern", "instance").join(known, "instance").groupBy("pattern", "kind").agg(F.sum("score").alias("held"))
@@ -180,7 +190,7 @@ def bootstrap(found: DataFrame) -> DataFrame:
 def _added(found: DataFrame) -> DataFrame:
     """Spans found by context: doc_id, text_hash, added. Only documents that have some."""
     chosen = written(bootstrap(found), "chosen-identifiers")
-    open_ = found.select("doc_id", "text_hash", F.explode("contexts").alias("c")).where("c.kind is null and c.instance != ''")
+    open_ = found.select("doc_id", "text_hash", F.explode("contexts").alias("c")).where("c.kind is null and c.instance is not null")
     open_ = open_.select("doc_id", "text_hash", "c.start", "c.end", F.col("c.instance").alias("instance"))
     span = F.struct("kind", "start", "end").cast(SPAN)
     return open_.join(small_side(chosen), "instance").groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("added"))

@@ -223,6 +223,15 @@ def test_where_numbers_in_groups_end():
         assert all(text[start:end] == instance for start, end, instance in found if instance)
 
 
+def test_copies_of_a_text_do_not_outvote_a_pattern(spark):
+    """Numbers are made up."""
+    rows = [f"Hello there, my number is +1 415 555 {1000 + i} thanks" for i in range(30)]
+    rows += ["his lucky number is 42, he says"] * 3000 + ["so my number is 415-555-7788 ok"]
+    docs = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in pii.redact(docs).where("doc_id >= 3029").collect()}
+    assert found == {3029: rows[3029], 3030: "so my number is [phone] ok"}
+
+
 def test_long_texts_without_personal_data_take_linear_time():
     for text in ("a" * 2_000_000, "1" * 2_000_000, "@" * 500_000, "1." * 500_000, "1 " * 500_000, "1" + " " * 1_000_000 + "1"):
         assert [*pii.contexts(text, pii.known_forms(text))] is not None
