@@ -4,7 +4,7 @@ The subwords of a text (three and four bytes within a word or at its edge) are h
 buckets, each with an embedding; the average embedding goes through a linear softmax.
 Both are trained in numpy by stochastic gradient descent on a bounded sample of labelled
 documents. A held-back part of the sample sets the temperature of the scores and the
-score below which a text is rejected.
+score below which a text is rejected, unless its parts are clearly in known languages.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ GRAMS = (3, 4)
 SAMPLE = 400
 #: Share of rightly labelled texts that the rejection score may turn away.
 REJECTED = 0.0005
+#: Bytes of the parts that a text without a clear winner is judged by, and the mean score of
+#: its parts from which it counts as a mix of known languages. Parts of other languages score low too.
+PART, MIXED = 100, 0.75
 UNKNOWN = "und"
 #: Lower-case letters and all bytes beyond ASCII; everything else reads as a space.
 _LETTERS = np.full(256, 32, np.uint8)
@@ -66,6 +69,16 @@ class LanguageModel:
             held += n
         return softmax((total / np.maximum(held, 1)[:, None] + self.bias) / self.temperature)
 
+    def judged(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each text, and whether it is rejected: no language wins clearly, neither in the whole nor in its parts."""
+        scores = self.scores(data, offsets)
+        rejected = scores.max(axis=1) < self.reject_below
+        for i in np.flatnonzero(rejected):
+            start, end = int(offsets[i]), int(offsets[i + 1])
+            cuts = np.linspace(0, end - start, max(1, round((end - start) / PART)) + 1).astype(np.int64)
+            rejected[i] = self.scores(data[start:end], cuts).max(axis=1).mean() < MIXED
+        return scores, rejected
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
@@ -113,9 +126,7 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 4, rate: float =
     fits = {t: -np.log(np.maximum(softmax(raw / t)[true], 1e-12)).mean() for t in (0.1, 0.2, 0.4, 0.7, 1.0, 1.5, 2.5)}
     model.temperature = min(fits, key=fits.get)
     right = softmax(raw / model.temperature)[true][raw.argmax(axis=1) == true[1]]
-    # A text that mixes known languages has no clear winner, but stays; only near-equal scores for all are turned away.
-    even = 1.2 / len(languages)
-    model.reject_below = min(even, float(np.quantile(right, REJECTED))) if len(right) else 0.0
+    model.reject_below = min(0.5, float(np.quantile(right, REJECTED))) if len(right) else 0.0
     return model
 
 
@@ -157,12 +168,12 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in (part for whole in batches for part in slices(whole, "_padded", 1 << 20)):
             text = batch.column("_padded")
-            scores = model.scores(*joined_bytes(text))
+            scores, rejected = model.judged(*joined_bytes(text))
             known = text.is_valid().to_numpy(zero_copy_only=False)
             best = np.where(known, scores.argmax(axis=1), len(model.languages))
             score = np.where(known, scores.max(axis=1), 0.0)
             out = batch.drop_columns(["_padded"]).append_column("lang_pred", pa.array(names[best], pa.string()))
             out = out.append_column("score", pa.array(score))
-            yield out.append_column("rejected", pa.array(~known | (score < model.reject_below)))
+            yield out.append_column("rejected", pa.array(~known | rejected))
 
     return docs.select(*columns, padded.alias("_padded")).mapInArrow(predict, schema)

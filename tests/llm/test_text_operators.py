@@ -185,6 +185,30 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.learn_languages(empty(docs))).collect()} == {"und"}
 
 
+def test_other_languages_are_rejected_and_mixed_texts_stay():
+    """The languages are made up of a few syllables each; the last one isn't learned, and the others borrow words from it."""
+    rng = random.Random(8)
+    sounds = [["ka", "lo", "mi", "tu"], ["str", "ech", "ung", "ver"], ["ção", "õe", "lh", "que"], ["wy", "zh", "ov", "ny"], ["ba", "ri", "sen", "do"]]
+
+    def word(which):
+        own = sounds[which if rng.random() < 0.7 else 4]
+        return "".join(rng.choice(own) for _ in range(rng.randrange(1, 4)))
+
+    def made(which, n):
+        return " ".join(word(which) for _ in range(n))
+
+    labels = [i % 4 for i in range(800)]
+    model = language_id.train([made(i, rng.randrange(1, 40)).encode() for i in labels], [f"l{i}" for i in labels])
+
+    def rejected(rows):
+        data = [f" {t} ".encode() for t in rows]
+        return model.judged(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))[1]
+
+    assert rejected([made(4, 200) for _ in range(50)]).mean() > 0.9
+    assert not rejected([" ".join(made(i, 60) for i in range(4)) for _ in range(50)]).any()
+    assert not rejected([made(i % 4, 30) for i in range(100)]).any()
+
+
 def test_personal_data_by_form_and_context(spark):
     """Numbers and addresses are made up."""
     rows = [(i, f"Hello there, my number is +1 415 555 {1000 + i} thanks") for i in range(30)]
