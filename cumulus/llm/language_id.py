@@ -23,7 +23,7 @@ from cumulus.llm.tables import slices
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 GRAMS = (3, 4)
-#: Documents of each language in the training sample, on average.
+#: Different texts of each language in the training sample, on average.
 SAMPLE = 400
 #: Share of rightly labelled texts that the rejection score may turn away.
 REJECTED = 0.0005
@@ -131,17 +131,17 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 4, rate: float =
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Fit a model to about ``sample`` documents of each value of lang, chosen by a hash of their text.
+    """Fit a model to about ``sample`` different texts of each value of lang, chosen by a hash of the text.
 
     Rows without text or lang are left out; None if no row is left.
     """
     rows = labelled.where("text is not null and lang is not null")
-    held = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    held = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not held:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in held.items() for x in (lang, min(1.0, sample / n))])
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    picked = rows.where(chosen).select(F.col("text").cast("binary").alias("text"), "lang").collect()
+    picked = rows.where(chosen).select(F.col("text").cast("binary").alias("text"), "lang").distinct().collect()
     picked.sort(key=lambda r: hash_order(r["text"]))
     return train([bytes(r["text"]) for r in picked], [r["lang"] for r in picked]) if picked else None
 

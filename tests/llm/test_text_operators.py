@@ -185,6 +185,13 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.learn_languages(empty(docs))).collect()} == {"und"}
 
 
+def test_languages_with_few_different_texts_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "train", lambda texts, labels: sorted(zip(labels, texts, strict=True)))
+    rows = [(f"text {i}", f"l{i}") for i in range(10)]
+    docs = spark.createDataFrame(rows * 50, "text string, lang string")
+    assert language_id.learn_languages(docs, sample=5) == [(lang, text.encode()) for text, lang in rows]
+
+
 def test_other_languages_are_rejected_and_mixed_texts_stay():
     """The languages are made up of a few syllables each; the last one isn't learned, and the others borrow words from it."""
     rng = random.Random(8)
