@@ -7,8 +7,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import bpe, class_model, decontaminate, language_id, minhash, pii, suffix_dedup, token_store, url_filter, vector_codes
-from cumulus.llm.tables import shared_folder
+from cumulus.llm import (
+    ball_codes,
+    bpe,
+    class_model,
+    decontaminate,
+    language_id,
+    minhash,
+    pii,
+    prefix_bpe,
+    suffix_dedup,
+    token_store,
+    url_filter,
+    vector_codes,
+)
+from cumulus.llm.tables import light_side, shared_folder, written
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -99,7 +112,11 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of the documents' token ids and of the text decoded from them."""
-    return bpe.round_trip(_table(spark, base_dir, "documents").select("doc_id", "text")).select(
+    return _token_digests(bpe.round_trip(_table(spark, base_dir, "documents").select("doc_id", "text")))
+
+
+def _token_digests(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -124,3 +141,21 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.95."""
     groups = vector_codes.near_vectors(_table(spark, base_dir, "embeddings"), cosine=0.95)
     return groups.withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id")))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their errors by vector and by label."""
+    codes, books = ball_codes.compress(_table(spark, base_dir, "embeddings"))
+    labels = written(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return codes.join(light_side(labels), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(ball_codes.digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def byte_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of the documents' byte-level token ids and of the bytes decoded from them."""
+    return _token_digests(prefix_bpe.round_trip(_table(spark, base_dir, "documents").select("doc_id", "text")))

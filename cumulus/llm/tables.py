@@ -6,6 +6,7 @@ from __future__ import annotations
 import string
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 20
 #: Rows up to which the side of a join is sent to every executor; a larger side is shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Bytes, counted as JSON, up to which ``light_side`` does so.
+BROADCAST_BYTES = 32 << 20
+#: Folders of the tables that this process has written.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +36,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/text/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def deleted(table: DataFrame) -> None:
+    """Delete a table made by ``written`` that no later step reads."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -39,6 +52,14 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def light_side(df: DataFrame) -> DataFrame:
+    """Mark a written table for broadcast when neither its rows nor their bytes are many."""
+    if df.count() > BROADCAST_ROWS:
+        return df
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
