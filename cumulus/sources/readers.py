@@ -1,4 +1,5 @@
-"""Scans of the raw tables: Parquet or header CSV, always with a declared schema.
+"""Scans of the raw tables: Parquet or header CSV, with a declared schema
+(``cumulus.sources.inference`` finds one for CSV files that have none).
 
 Column pruning and filter pushdown reach the Parquet scan because every
 reader returns a plain ``DataFrame`` and no operator ships rows to Python.
@@ -31,6 +32,22 @@ def read_parquet_files(spark: SparkSession, paths: Sequence[str], schema: Struct
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a header CSV file, or a folder of its parts, with every value as text.
+
+    Text may hold quoted separators, doubled quotes and line breaks, so one task reads a
+    whole file; large deliveries come in parts. Empty fields are NULL.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
 def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read one header CSV file and bind its columns to ``schema`` by header name.
 
@@ -41,14 +58,7 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFra
     flagged in ``_unparsed`` (a list of column names) for the validator.
     Columns missing from the file are NULL.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    raw = read_csv_text(spark, path)
     present = set(raw.columns)
     cols, bad = [], []
     for field in schema.fields:
