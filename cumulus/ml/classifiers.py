@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -96,6 +96,14 @@ class FittedModel:
 
 @dataclass
 class KNNModel(FittedModel):
+    """The ``k`` training rows nearest to each row vote, found exactly.
+
+    Both sides are cut into blocks around the same pivots, a few training rows. The distance
+    between two pivots and the radii of their blocks bound all distances between the blocks'
+    rows, so a block that must be farther away than ``k`` rows of others never meets the rows.
+    The rows around one pivot, however many, are split into parts of about ``chunk_rows``.
+    """
+
     name: str
     train: DataFrame
     n_train: int
@@ -103,16 +111,54 @@ class KNNModel(FittedModel):
     chunk_rows: int = 20000
     key: str = "state"
 
+    def pivots(self) -> np.ndarray:
+        """A row of features for each ``chunk_rows`` training rows, picked by a hash of the key."""
+        n = math.ceil(self.n_train / self.chunk_rows)
+        picked = self.train.orderBy(F.xxhash64(self.key), self.key).select("features").limit(n).collect()
+        return np.array([r.features for r in picked])
+
+    def in_blocks(self, side: DataFrame, pivots: np.ndarray) -> DataFrame:
+        """Rows with the pivot nearest to them (``block``), its distance (``away``) and a hash (``spread``)."""
+
+        @pandas_udf("struct<block int, away double>")
+        def nearest(features: pd.Series) -> pd.DataFrame:
+            x = np.stack(features)
+            block, away = np.zeros(len(x), int), np.full(len(x), np.inf)
+            for i, pivot in enumerate(pivots):
+                far = np.sqrt(((x - pivot) ** 2).sum(axis=1))
+                closer = far < away
+                block[closer], away[closer] = i, far[closer]
+            return pd.DataFrame({"block": block, "away": away})
+
+        return side.select(self.key, "features", "label", nearest("features").alias("_at")).select(
+            self.key, "features", "label", "_at.*", F.abs(F.xxhash64(self.key) % (1 << 40)).alias("spread")
+        )
+
+    def meetings(self, test: DataFrame, train: DataFrame, pivots: np.ndarray) -> DataFrame:
+        """Which parts of test and training blocks must be compared: test, test_part, train, train_part."""
+        measures = F.ceil(F.count("*") / self.chunk_rows).alias("parts"), F.count("*").alias("rows"), F.max("away").alias("radius")
+        known = train.groupBy("block").agg(*measures).orderBy("block").toPandas()  # one row for each pivot at most
+        centres, k = pivots[known["block"]], self.k
+
+        def needed(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for block in (row for batch in blocks for row in batch.itertuples()):
+                between = np.sqrt(((centres - pivots[block.block]) ** 2).sum(axis=1))
+                reach = known["radius"].to_numpy() + block.radius
+                order = np.argsort(between + reach, kind="stable")
+                enough = np.searchsorted(known["rows"].to_numpy()[order].cumsum(), k)
+                bound = (between + reach)[order[min(enough, len(order) - 1)]]
+                near = known[~(between - reach > bound * (1 + 1e-9))]  # an unknown distance keeps a block
+                for part in range(block.parts):
+                    for other in near.itertuples():
+                        yield pd.DataFrame({"test": block.block, "test_part": part, "train": other.block, "train_part": range(other.parts)})
+
+        return test.groupBy("block").agg(*measures).mapInPandas(needed, "test int, test_part long, train int, train_part long")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         if self.n_train == 0:
             return rows.select(self.key, "label", F.lit(0).alias("prediction"))
         key, k = self.key, self.k
-        train_blocks = math.ceil(self.n_train / self.chunk_rows)
-        test_blocks = max(1, math.ceil(rows.count() / self.chunk_rows))
-
-        def in_blocks(side: DataFrame, own: str, n: int, other: str, n_other: int) -> DataFrame:
-            met = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
-            return side.select(key, "features", "label", F.pmod(F.xxhash64(key), F.lit(n)).cast("int").alias(own), met)
+        met = ["test", "test_part", "train", "train_part"]
 
         def nearest(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
             found = []
@@ -126,10 +172,24 @@ class KNNModel(FittedModel):
                         found.append((name, label, far[j], names[j], labels[j]))
             return pd.DataFrame(found, columns=[key, "label", "_d", "_n", "_l"])
 
+        if self.n_train <= self.chunk_rows:  # one block: test rows come in parts that each meet all of it
+            parts = max(1, math.ceil(rows.count() / self.chunk_rows))
+            part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part")
+            test = rows.select(key, "features", "label", part).groupBy("part")
+            train = self.train.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")).groupBy("part")
+        else:
+            pivots = self.pivots()
+            sides = {"test": self.in_blocks(rows, pivots), "train": self.in_blocks(self.train, pivots)}
+            pairs = self.meetings(sides["test"], sides["train"], pivots)
+            for side, placed in sides.items():
+                parts = placed.groupBy("block").agg(F.ceil(F.count("*") / self.chunk_rows).alias("parts"))
+                placed = placed.join(parts, "block").withColumn(f"{side}_part", F.col("spread") % F.col("parts"))
+                placed = placed.withColumnRenamed("block", side).join(pairs, [side, f"{side}_part"])
+                # New names for each side's columns, as both may stem from one table.
+                sides[side] = placed.select(*[F.col(c).alias(c) for c in (key, "features", "label", *met)]).groupBy(*met)
+            test, train = sides.values()
         types = {f.name: f.dataType.simpleString() for f in rows.schema}
         schema = f"{key} {types[key]}, label int, _d double, _n {types[key]}, _l int"
-        test = in_blocks(rows, "_test", test_blocks, "_train", train_blocks).groupBy("_test", "_train")
-        train = in_blocks(self.train, "_train", train_blocks, "_test", test_blocks).groupBy("_test", "_train")
         w = Window.partitionBy(key).orderBy("_d", "_n")
         best = test.cogroup(train).applyInPandas(nearest, schema).withColumn("_r", F.row_number().over(w))
         votes = best.where(F.col("_r") <= k).groupBy(key, "label").agg(F.avg("_l").alias("_share"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,10 +29,8 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample stddev, min, interpolated quartiles and max per column.
 
     Quartiles interpolate linearly between order statistics (position
-    p * (n - 1)), so 1, 2, 3, 4 gives 1.75, 2.5, 3.25. The exact percentile
-    holds a group's values in memory; use it on tables with one row per
-    entity (such as the per-state feature table) and ``approx_quantiles``
-    on large ones.
+    p * (n - 1)), so 1, 2, 3, 4 gives 1.75, 2.5, 3.25. They are exact at any
+    size (see ``quantiles``).
     """
     longf = long_form(df, columns)
     agg = with_every_column(longf, columns).groupBy("column").agg(
@@ -40,20 +38,55 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("value").alias("max"),
     )
-    return agg.select(
+    names = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    found = F.broadcast(quantiles(longf, names))  # one row a column
+    return agg.join(found, "column", "left").select("column", "count", "mean", "std", "min", *names, "max")
+
+
+def quantiles(longf: DataFrame, names: dict[str, float]) -> DataFrame:
+    """Exact interpolated quantiles of each column of (column, value) rows, as columns ``names``.
+
+    Values are counted by bins that grow with their size, a few thousand for each
+    power of e, so the bins of one column, however many values it has, are few enough to
+    be summed up in order. Only values in the bins that hold a wanted rank are then
+    counted one by one. NULLs don't count, and NaN is the greatest value.
+    """
+    size = F.log1p(F.abs("value") * 1e12) * 4096
+    values = longf.where(F.col("value").isNotNull()).withColumn("bin", F.rint(F.signum("value") * size))
+    before = Window.partitionBy("column").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = values.groupBy("column", "bin").agg(F.count("*").alias("n")).select(
         "column",
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("q50"),
-        F.col("q")[2].alias("q75"),
-        "max",
+        "bin",
+        "n",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"),
+        F.sum("n").over(Window.partitionBy("column")).alias("total"),
     )
+    places = F.array(*[F.lit(p) * (F.col("total") - 1) for p in names.values()])
+    ranks = F.array_distinct(F.concat(F.transform(places, lambda x: F.floor(x)), F.transform(places, lambda x: F.ceil(x))))
+
+    def held(first: str, n: str):
+        return F.filter("ranks", lambda r: (r >= F.col(first)) & (r < F.col(first) + F.col(n)))
+
+    wanted = bins.withColumn("ranks", ranks).withColumn("ranks", held("start", "n")).where(F.size("ranks") > 0).drop("n")
+    smaller = Window.partitionBy("column", "bin").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (
+        values.join(F.broadcast(wanted), ["column", "bin"])  # two rows for each quantile of a column at most
+        .groupBy("column", "bin", "start", "total", "ranks", "value")
+        .agg(F.count("*").alias("m"))
+        .withColumn("at", F.col("start") + F.coalesce(F.sum("m").over(smaller), F.lit(0)))
+        .select("column", "total", "value", F.explode(held("at", "m")).alias("rank"))
+        .groupBy("column", "total")
+        .agg(F.map_from_entries(F.collect_set(F.struct("rank", "value"))).alias("by_rank"))
+    )
+
+    def between(p: float):
+        place = F.lit(p) * (F.col("total") - 1)
+        low, high = F.col("by_rank")[F.floor(place)], F.col("by_rank")[F.ceil(place)]
+        return F.when(low == high, low).otherwise(low + (high - low) * (place - F.floor(place)))
+
+    return ranked.select("column", *[between(p).alias(name) for name, p in names.items()])
 
 
 def approx_quantiles(

@@ -12,6 +12,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -67,6 +68,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``; an empty one when nothing has been written there."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Write an empty ``_SUCCESS`` marker (for folders not written by a Spark commit)."""
     fs, p = _fs_path(spark, f"{path}/_SUCCESS")

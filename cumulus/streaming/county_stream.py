@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.columns import KEY_COLS, county_key
 from cumulus.operators.panel import PANEL_COLUMNS
 from cumulus.plans import panel_store
-from cumulus.plans.storage import checkpoint_root, exists
+from cumulus.plans.storage import checkpoint_root, exists, read_written
 from cumulus.sources.schemas import COUNTY_REPORTS
 
 
@@ -52,6 +52,9 @@ def run_county_upsert(spark: SparkSession, source: str, panel_path: str, checkpo
 # ------------------------------------------------------------------ state sums
 
 
+SUMS = "state string, date date, counties bigint, county_cases bigint, county_deaths bigint"
+
+
 def state_sums(panel_rows: DataFrame) -> DataFrame:
     """Per (state, date): panel rows, sum of cases, sum of non-NULL deaths."""
     return panel_rows.groupBy("state", "date").agg(
@@ -99,7 +102,7 @@ def run_state_county_sums(
         )
 
     _run(county_stream(spark, source, files_per_batch), handle, checkpoint)
-    return spark.read.parquet(sums_path).select("state", "date", "counties", "county_cases", "county_deaths")
+    return read_written(spark, sums_path, f"{SUMS}, {month} date").drop(month)
 
 
 # ------------------------------------------------------------------ revision log

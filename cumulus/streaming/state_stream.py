@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators.panel import series_changes
-from cumulus.plans.storage import checkpoint_root, exists
+from cumulus.plans.storage import checkpoint_root, exists, read_written
 from cumulus.sources.schemas import STATE_REPORTS
 from cumulus.streaming.county_stream import _run
 
 BUCKETS = 16
-COLUMNS = ["state", "date", "cases", "deaths", "new_cases", "new_deaths"]
+CHANGES = "state string, date date, cases bigint, deaths bigint, new_cases bigint, new_deaths bigint, bucket int"
 
 
 def state_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -63,4 +63,4 @@ def run_state_daily_changes(
         merge_state_batch(batch.sparkSession, batch, path)
 
     _run(state_stream(spark, source, files_per_batch), handle, checkpoint)
-    return spark.read.parquet(path).select(*COLUMNS)
+    return read_written(spark, path, CHANGES).drop("bucket")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,20 @@ def test_knn_chunks_give_the_same_neighbours(spark):
     one = {r.state: r.prediction for r in C.NearestNeighbors(chunk_rows=100000).fit(train).predict(test).collect()}
     many = {r.state: r.prediction for r in C.NearestNeighbors(chunk_rows=7).fit(train).predict(test).collect()}
     assert one == many and len(one) == test.count()
+
+
+def test_far_blocks_never_meet(spark):
+    """Rows lie around twelve far places. Neighbours are found as when every row meets every other."""
+    rng = np.random.default_rng(8)
+    places = rng.normal(size=(12, 3)) * 100
+    x = np.concatenate([places[rng.integers(12, size=600)] + rng.normal(size=(600, 3)), np.repeat(places[:1], 80, axis=0)])
+    rows = spark.createDataFrame([(f"r{i:03}", v.tolist(), int(rng.integers(2))) for i, v in enumerate(x)], "state string, features array<double>, label int")
+    train, test = rows.where("hash(state) % 3 != 0"), rows.where("hash(state) % 3 = 0")
+    whole = {r.state: r.prediction for r in C.NearestNeighbors().fit(train).predict(test).collect()}
+    model = C.NearestNeighbors(chunk_rows=15).fit(train)
+    assert {r.state: r.prediction for r in model.predict(test).collect()} == whole
+    pivots = model.pivots()
+    sides = [model.in_blocks(side, pivots) for side in (test, train)]
+    blocks = [side.groupBy("block").agg((F.count("*") / 15).alias("n")).select(F.sum(F.ceil("n"))).first()[0] for side in sides]
+    met = model.meetings(*sides, pivots)
+    assert met.count() == met.distinct().count() < 0.3 * blocks[0] * blocks[1]

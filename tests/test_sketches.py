@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 
 from cumulus.operators import stats
@@ -85,3 +86,19 @@ def test_empty_table_still_describes_every_column(spark):
     assert {tuple(r) for r in stats.approx_column_quartiles(empty, ["a", "b"]).collect()} == {
         (c, None, None, None) for c in "ab"
     }
+
+
+def test_quartiles_of_any_values_are_exact(spark):
+    rng = np.random.default_rng(5)
+    columns = {
+        "a": [*rng.normal(size=2000) * 1e-3, *rng.normal(size=1000) * 1e6],
+        "b": [0.25] * 2990 + [-1e300, 1e300, 0.0, -0.0, 1e-15, -1e-15, 5e-324, 1.0, 2.0, 3.0],
+        "c": [*range(2999), None],
+        "d": [7.5] + [None] * 2999,
+    }
+    df = spark.createDataFrame([*zip(*([None if v is None else float(v) for v in c] for c in columns.values()), strict=True)], "a double, b double, c double, d double")
+    found = stats.describe(df.repartition(7), list(columns))
+    assert "percentile" not in found._jdf.queryExecution().executedPlan().toString()
+    for row in found.collect():
+        held = [v for v in columns[row.column] if v is not None]
+        assert [row.q25, row.q50, row.q75] == pytest.approx(list(np.quantile(held, [0.25, 0.5, 0.75])), rel=1e-12)
