@@ -9,6 +9,9 @@ The suffixes left, each in surroundings of its own, are range-partitioned by the
 bytes with sampled splitters. Suffixes with equal leading bytes stay together, so no match
 crosses a boundary. Each bucket is sorted by multikey quicksort, forwards from the anchor and
 backwards before it, and two strings are equal where both orders agree for long enough.
+
+An anchor with very many surroundings would fill a bucket of its own. Each of its strings
+becomes a key instead, and keys are counted, which combines within each task first.
 """
 
 from __future__ import annotations
@@ -21,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.hashing import RangeHashes, joined_bytes, mixed
-from cumulus.llm.tables import merged_spans, slices, small_side, written
+from cumulus.llm.tables import deleted, light_side, merged_spans, slices, written
 
 LENGTH = 400
 SPREAD = 128
 #: Strings worked on at a time; positions within them fit in the low bits of a key.
 BLOCK = 1 << 22
-#: Different surroundings of one anchor beyond which they are split by offset.
+#: Different surroundings of one anchor beyond which its strings are counted as keys.
 HOT = 10_000
 
 
@@ -122,16 +125,16 @@ def multikey_sort(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def repeated(after: np.ndarray, before: np.ndarray, low: np.ndarray, high: np.ndarray, least: int) -> np.ndarray:
-    """Which strings occur in more than one row: a row for each suffix, a column for each offset from ``least`` on.
+def repeated(after: np.ndarray, before: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which strings occur in more than one row: a row for each suffix, a column for each offset.
 
-    ``after`` holds bytes from ``least`` before the anchor on, ``before`` those before them, last first.
+    ``after`` holds the bytes from the anchor on, ``before`` those before it, last first.
     """
     (order_a, common_a), (order_b, common_b) = multikey_sort(after), multikey_sort(before)
     found = np.zeros((len(after), before.shape[1] + 1), bool)
     class_a, class_b = np.empty(len(after), np.int64), np.empty(len(after), np.int64)
     for back in range(found.shape[1]):
-        which = np.flatnonzero((low <= least + back) & (least + back <= high))
+        which = np.flatnonzero((low <= back) & (back <= high))
         if len(which) > 1:
             class_a[order_a] = np.cumsum(common_a < LENGTH - back)
             class_b[order_b] = np.cumsum(common_b < back)
@@ -140,6 +143,11 @@ def repeated(after: np.ndarray, before: np.ndarray, low: np.ndarray, high: np.nd
     return found
 
 
+def _with_spots(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return texts.join(light_side(wanted), "doc_id")
+
+
 def _suffixes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut the wanted suffixes from texts. ``shared`` holds the bytes that all strings of a row share."""
 
@@ -148,20 +156,16 @@ def _suffixes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             out = []
             for doc, text, spots in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "spots")), strict=True):
                 for s in spots:
-                    step = 8 if s["hot"] else SPREAD
-                    for least in range(s["low"] // step * step, s["high"] + 1, step):
-                        low, high = max(s["low"], least), min(s["high"], least + step - 1)
-                        at = s["at"] - least
-                        after, before = text[at : s["at"] - low + LENGTH], text[s["at"] - high : at][::-1]
-                        out.append((doc, s["at"], low, high, least, s["whole"], after[: LENGTH - step + 1], after, before))
+                    at, low, high = s["at"], s["low"], s["high"]
+                    after, before = text[at : at - low + LENGTH], text[at - high : at][::-1]
+                    out.append((doc, at, low, high, s["whole"], after[: LENGTH - SPREAD + 1], after, before))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(zip(*out), kinds, strict=True)], schema=kinds)
 
-    rest = [(n, pa.int32()) for n in ("at", "low", "high", "least")] + [("whole", pa.bool_())] + [(n, pa.binary()) for n in ("shared", "after", "before")]
+    rest = [(n, pa.int32()) for n in ("at", "low", "high")] + [("whole", pa.bool_())] + [(n, pa.binary()) for n in ("shared", "after", "before")]
     kinds = pa.schema([("doc_id", pa.int64()), *rest])
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    schema = "doc_id long, at int, low int, high int, least int, whole boolean, shared binary, after binary, before binary"
-    return texts.join(small_side(wanted), "doc_id").mapInArrow(cut, schema)
+    schema = "doc_id long, at int, low int, high int, whole boolean, shared binary, after binary, before binary"
+    return _with_spots(docs, wanted).mapInArrow(cut, schema)
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -174,21 +178,34 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not held:
         return
     bucket = pa.Table.from_batches(held)
-    kind = np.array(bucket.column("least")) * 2 + np.array([len(x) for x in bucket.column("shared").to_pylist()]) // (LENGTH - 7)
-    for one in np.unique(kind):
-        part = bucket.filter(pa.array(kind == one))
-        at, low, high, least = (np.array(part.column(c)) for c in ("at", "low", "high", "least"))
-        step = 8 if one % 2 else SPREAD
-        found = repeated(_matrix(part.column("after"), LENGTH), _matrix(part.column("before"), step - 1), low, high, int(least[0]))
-        found[np.array(part.column("whole"))] = False
-        edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-        (row, first), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-        start = at[row] - least[row] - end + 1
-        stop = at[row] - least[row] - first + LENGTH
-        yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id").combine_chunks().take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
-            ["doc_id", "start", "end"],
-        )
+    at, low, high = (np.array(bucket.column(c)) for c in ("at", "low", "high"))
+    found = repeated(_matrix(bucket.column("after"), LENGTH), _matrix(bucket.column("before"), SPREAD - 1), low, high)
+    found[np.array(bucket.column("whole"))] = False
+    edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    (row, first), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
+    start, stop = at[row] - end + 1, at[row] - first + LENGTH
+    yield pa.RecordBatch.from_arrays(
+        [bucket.column("doc_id").combine_chunks().take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
+        ["doc_id", "start", "end"],
+    )
+
+
+def _strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A row (doc_id, core, key, start) for every string of the wanted anchors; equal strings have equal keys."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            data, offsets = joined_bytes(batch.column("text"))
+            hashes = RangeHashes(data)
+            for doc, begin, spots in zip(batch.column("doc_id").to_pylist(), offsets.tolist(), batch.column("spots").to_pylist(), strict=False):
+                starts = [np.arange(s["at"] - s["high"], s["at"] - s["low"] + 1) for s in spots]
+                cores = np.repeat([s["core"] for s in spots], [len(x) for x in starts])
+                start = np.concatenate(starts)
+                key = hashes.of(begin + start, begin + start + LENGTH).view(np.int64)
+                columns = np.full(len(start), doc), cores, key, start.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "core", "key", "start"])
+
+    return _with_spots(docs, wanted).mapInArrow(hashed, "doc_id long, core long, key long, start int")
 
 
 def repeats(docs: DataFrame) -> DataFrame:
@@ -199,9 +216,11 @@ def repeats(docs: DataFrame) -> DataFrame:
     Null and short texts have none; rows without a doc_id are left out.
     """
     docs = docs.where("doc_id is not null")
-    spots = written(scan(docs), "anchors")
-    again = spots.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    spots = written(spots.join(again, "core"), "repeated-anchors")
+    every = written(scan(docs), "anchors")
+    again = written(every.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
+    spots = written(every.join(again, "core"), "repeated-anchors")
+    deleted(every)
+    deleted(again)
     surroundings = spots.groupBy("core", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "low", "high")).alias("spot")
     )
@@ -211,13 +230,23 @@ def repeats(docs: DataFrame) -> DataFrame:
     whole = whole.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + LENGTH).alias("end")
     )
-    mixed_ = surroundings.groupBy("core").agg(F.count("*").alias("different")).where("different > 1")
-    spot = F.struct("spot.at", "spot.low", "spot.high", (F.col("n") > 1).alias("whole"), (F.col("different") > HOT).alias("hot"))
-    wanted = surroundings.join(mixed_, "core").groupBy(F.col("spot.doc_id").cast("long").alias("doc_id"))
-    wanted = written(wanted.agg(F.collect_list(spot).alias("spots")), "wanted-suffixes")
-    suffixes = _suffixes(docs, wanted).repartitionByRange("shared")
-    partly = suffixes.mapInArrow(_match, "doc_id long, start int, end int")
-    found = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    several = surroundings.groupBy("core").agg(F.count("*").alias("different")).where("different > 1")
+    several = surroundings.join(written(several, "cores-in-several"), "core")
+    spot = F.struct("spot.at", "spot.low", "spot.high", (F.col("n") > 1).alias("whole"), "core")
+
+    def wanted(rows: DataFrame, name: str) -> DataFrame:
+        return written(rows.groupBy(F.col("spot.doc_id").cast("long").alias("doc_id")).agg(F.collect_list(spot).alias("spots")), name)
+
+    few = wanted(several.where(F.col("different") <= HOT), "wanted-suffixes")
+    partly = _suffixes(docs, few).repartitionByRange("shared").mapInArrow(_match, "doc_id long, start int, end int")
+    found = whole.unionByName(partly)
+    many = wanted(several.where(F.col("different") > HOT), "wanted-strings")
+    if not many.isEmpty():
+        strings = written(_strings(docs, many), "strings")
+        keys = written(strings.groupBy("core", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-strings")
+        keyed = strings.join(light_side(keys), ["core", "key"])
+        found = found.unionByName(keyed.select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+    found = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return found.select("doc_id", merged_spans(F.col("spans")).alias("spans"))
 
 
@@ -225,7 +254,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """Add spans and kept, the bytes of text outside them, to ``docs``, in place of earlier
     columns of these names. Null texts count as empty."""
     columns = [c for c in docs.columns if c not in ("spans", "kept")]
-    found = small_side(written(repeats(docs), "repeats")).withColumnRenamed("doc_id", "_doc_id")
+    found = light_side(written(repeats(docs), "repeats")).withColumnRenamed("doc_id", "_doc_id")
     rows = docs.select(*columns).join(found, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")))
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))

@@ -17,7 +17,7 @@ SLICE_BYTES = 1 << 20
 #: Rows up to which the side of a join is sent to every executor; a larger side is shuffled.
 BROADCAST_ROWS = 1_000_000
 #: Bytes, counted as JSON, up to which ``light_side`` does so.
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 #: Folders of the tables that this process has written.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
