@@ -68,6 +68,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in the folder ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)]
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name whole or not at all. Fails if it exists."""
+    fs, target = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{target.getParent()}/_{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise FileExistsError(f"{path} was written by another job meanwhile")
+
+
+#: Folders that this process has written and may delete again, by the table they belong to.
+_own: dict[str, set[str]] = {}
+
+
+def remove_own(spark: SparkSession, made: set[str], needed: set[str], table: str) -> None:
+    """Note the folders just ``made`` for ``table``, and delete those made earlier in this
+    process that are no longer ``needed``."""
+    held = _own.setdefault(table, set())
+    held |= made
+    for path in held - needed:
+        fs, p = _fs_path(spark, path)
+        fs.delete(p, True)
+    held &= needed
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``; an empty one when nothing has been written there."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

@@ -88,7 +88,7 @@ def run_state_county_sums(
             return
         months = sorted({d.replace(day=1) for d in dates})
         panel_store.upsert_panel(s, batch, panel_path)
-        current = s.read.parquet(panel_path).where(F.col(month).isin(months) & F.col("date").isin(dates))
+        current = panel_store.read_panel(s, panel_path, months).where(F.col("date").isin(dates))
         fresh = state_sums(current)
         if exists(s, sums_path):
             kept = s.read.parquet(sums_path).where(F.col(month).isin(months) & ~F.col("date").isin(dates)).drop(month)
