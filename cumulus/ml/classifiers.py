@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -506,9 +506,12 @@ def loss_sums(hidden: int) -> Callable:
     return sums
 
 
-def minimise(loss: Callable, weights: np.ndarray, max_iter: int, tol: float = 1e-6, memory: int = 10) -> np.ndarray:
-    """L-BFGS with step halving. ``loss`` maps weights to (value, gradient)."""
-    value, slope = loss(weights)
+def descent(weights: np.ndarray, max_iter: int, tol: float = 1e-6, memory: int = 10) -> Generator:
+    """L-BFGS with step halving. Yields weights, is sent their (value, gradient), and returns the best.
+
+    The caller evaluates the loss, so that several descents can share its passes over the data.
+    """
+    value, slope = yield weights
     pairs: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(max_iter):
         step, shares = slope.copy(), []
@@ -519,10 +522,10 @@ def minimise(loss: Callable, weights: np.ndarray, max_iter: int, tol: float = 1e
         for (s, y), share in zip(pairs, reversed(shares)):
             step += s * (share - y @ step / (s @ y))
         size = 1.0
-        new_value, new_slope = loss(weights - step)
+        new_value, new_slope = yield weights - step
         while not new_value <= value - 1e-4 * size * (slope @ step) and size > 1e-9:
             size /= 2.0
-            new_value, new_slope = loss(weights - size * step)
+            new_value, new_slope = yield weights - size * step
         gain = value - new_value
         if not gain > 0.0:
             break
@@ -564,6 +567,7 @@ class NeuralNet:
     The loss is the mean cross-entropy plus ``penalty`` / (2 n) times the sum of
     squared weights (biases are free). Each evaluation is one Spark job that sums
     loss and gradient over blocks of rows; only those sums reach the driver.
+    Networks for several training sets descend together and share these jobs.
     """
 
     name: str = "Neural Net"
@@ -573,29 +577,50 @@ class NeuralNet:
     rows_per_partition: int = 50000
 
     def fit(self, train: DataFrame, key: str = "state") -> FittedModel:
-        n = train.count()
-        if n == 0:
-            return ClassScoreModel(self.name, {}, {"classes": {}}, key)
-        d, hidden, of_block = _n_features(train), self.hidden, loss_sums(self.hidden)
-
-        def block(rows):
-            held = list(rows)
-            if held:
-                yield np.array([r["features"] for r in held], dtype=float), np.array([r["label"] for r in held])
-
-        ordered = train.orderBy(key).select("features", "label")
-        blocks = ordered.coalesce(math.ceil(n / self.rows_per_partition)).rdd.mapPartitions(block).persist()
-        is_weight = np.repeat([1.0, 0.0, 1.0, 0.0], [d * hidden, hidden, hidden * 2, 2])
-
-        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = blocks.map(lambda b: of_block(weights, *b)).treeReduce(lambda a, b: a + b) / n
-            held_back = self.penalty / n * weights * is_weight
-            return sums[0] + held_back @ weights / 2.0, sums[1:] + held_back
-
-        rng = np.random.default_rng(SEED)
-        start = rng.uniform(-1.0, 1.0, is_weight.size) * math.sqrt(6.0 / (d + hidden)) * is_weight
+        return self.fit_together([train], key)[0]
+
+    def fit_together(self, trains: list[DataFrame], key: str = "state") -> list[FittedModel]:
+        """A network for each training set, the same as if it were fitted alone."""
+        hidden, of_block = self.hidden, loss_sums(self.hidden)
+        sizes = [train.count() for train in trains]
+        models: dict[int, FittedModel] = {i: ClassScoreModel(self.name, {}, {"classes": {}}, key) for i, n in enumerate(sizes) if not n}
+        inputs = {i: _n_features(trains[i]) for i, n in enumerate(sizes) if n}
+
+        def blocks_of(i: int):
+            def block(rows):
+                held = list(rows)
+                if held:
+                    yield i, (np.array([r["features"] for r in held], dtype=float), np.array([r["label"] for r in held]))
+
+            ordered = trains[i].orderBy(key).select("features", "label")
+            return ordered.coalesce(math.ceil(sizes[i] / self.rows_per_partition)).rdd.mapPartitions(block)
+
+        free = {i: np.repeat([1.0, 0.0, 1.0, 0.0], [d * hidden, hidden, hidden * 2, 2]) for i, d in inputs.items()}
+        descents, asked = {}, {}
+        for i, d in inputs.items():
+            start = np.random.default_rng(SEED).uniform(-1.0, 1.0, free[i].size) * math.sqrt(6.0 / (d + hidden)) * free[i]
+            descents[i] = descent(start, self.max_iter)
+            asked[i] = next(descents[i])
+        if not asked:
+            return [models[i] for i in range(len(trains))]
+
+        def added(a: dict, b: dict) -> dict:
+            return a | {i: a[i] + part if i in a else part for i, part in b.items()}
+
+        blocks = _session().sparkContext.union([blocks_of(i) for i in inputs]).persist()
         try:
-            return NeuralNetModel(self.name, minimise(loss, start, self.max_iter), d, hidden, key)
+            while asked:
+                now = dict(asked)
+                sums = blocks.filter(lambda b: b[0] in now).map(lambda b: {b[0]: of_block(now[b[0]], *b[1])}).treeReduce(added)
+                for i, weights in now.items():
+                    held_back = self.penalty / sizes[i] * weights * free[i]
+                    mean = sums[i] / sizes[i]
+                    try:
+                        asked[i] = descents[i].send((mean[0] + held_back @ weights / 2.0, mean[1:] + held_back))
+                    except StopIteration as end:
+                        del asked[i]
+                        models[i] = NeuralNetModel(self.name, end.value, inputs[i], hidden, key)
+            return [models[i] for i in range(len(trains))]
         finally:
             blocks.unpersist()
 

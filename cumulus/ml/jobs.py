@@ -131,30 +131,37 @@ def _slug(name: str) -> str:
 def run_sweep(spark: SparkSession, rows: DataFrame, out: str, ks=SWEEP_KS, classifiers=None, parallelism: int = 8):
     """Score the classifiers at each k; save each k's models and write the union of scores.
 
-    All (k, classifier) fits are independent and are submitted together (see
-    ``fit_all``); predictions of every fit are scored in one grouped
+    All fits are independent and are submitted together (see ``fit_all``), but the
+    neural networks of all k share their passes over the rows; predictions of every fit are scored in one grouped
     aggregate. A model that an earlier, stopped run saved in ``out`` is loaded
     instead of fitted. Returns (scoreboard, {k: {name: model}}).
     """
+    halves = {k: split(rows.where(F.col("k") == F.lit(float(k))).drop("k")) for k in ks}
+    spark = rows.sparkSession
+
+    def task(clf, at: list):
+        def run():
+            places = {k: f"{out}/models/k={k}/{_slug(clf.name)}" for k in at}
+            done = [k for k in at if exists(spark, f"{places[k]}_complete/_SUCCESS")]
+            models = {k: C.load_model(spark, clf.name, places[k]) for k in done}
+            rest = [k for k in at if k not in done]
+            trains = [halves[k][0] for k in rest]
+            fitted = clf.fit_together(trains) if isinstance(clf, C.NeuralNet) else map(clf.fit, trains)
+            for k, model in zip(rest, fitted):
+                model.save(places[k])
+                mark_complete(spark, f"{places[k]}_complete")
+                models[k] = model
+            return [
+                (k, clf.name, models[k], models[k].predict(halves[k][1]).select(F.lit(float(k)).alias("k"), F.lit(clf.name).alias("clf"), "*"))
+                for k in at
+            ]
+
+        return run
+
     tasks = []
-    for k in ks:
-        at_k = rows.where(F.col("k") == F.lit(float(k))).drop("k")
-        train, test = split(at_k)
-        for clf in classifiers() if classifiers else C.all_classifiers():
-
-            def run(k=k, clf=clf, train=train, test=test):
-                saved = f"{out}/models/k={k}/{_slug(clf.name)}"
-                if exists(rows.sparkSession, f"{saved}_complete/_SUCCESS"):
-                    model = C.load_model(rows.sparkSession, clf.name, saved)
-                else:
-                    model = clf.fit(train)
-                    model.save(saved)
-                    mark_complete(rows.sparkSession, f"{saved}_complete")
-                pred = model.predict(test).select(F.lit(float(k)).alias("k"), F.lit(clf.name).alias("clf"), "*")
-                return k, clf.name, model, pred
-
-            tasks.append(run)
-    results = fit_all(tasks, parallelism)
+    for clf in classifiers() if classifiers else C.all_classifiers():
+        tasks += [task(clf, at) for at in ([list(ks)] if isinstance(clf, C.NeuralNet) else [[k] for k in ks])]
+    results = [scored for fits in fit_all(tasks, parallelism) for scored in fits]
     all_models: dict = {}
     for k, name, model, _ in results:
         all_models.setdefault(k, {})[name] = model

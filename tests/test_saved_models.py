@@ -58,3 +58,24 @@ def test_network_gradient_matches_differences():
     for j, unit in enumerate(np.eye(weights.size) * 1e-6):
         rise = C.loss_sums(4)(weights + unit, x, y)[0] - C.loss_sums(4)(weights - unit, x, y)[0]
         assert abs(rise / 2e-6 - slope[j]) < 1e-5
+
+
+def test_networks_that_descend_together_share_their_jobs(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 4))
+    trains = [
+        spark.createDataFrame([(f"s{i:02}", v.tolist(), int(v[which] > 0)) for i, v in enumerate(x[:n])], "state string, features array<double>, label int")
+        for which, n in ((0, 60), (1, 40), (2, 0))
+    ]
+    net, sc = C.NeuralNet(hidden=8, max_iter=15), spark.sparkContext
+
+    def jobs_of(group: str, fit):
+        sc.setJobGroup(group, group)
+        return fit(), len(sc.statusTracker().getJobIdsForGroup(group))
+
+    alone, apart = jobs_of("apart", lambda: [net.fit(t) for t in trains])
+    together, shared = jobs_of("together", lambda: net.fit_together(trains))
+    assert shared < 0.75 * apart
+    for a, b in zip(alone[:2], together[:2], strict=True):
+        assert np.allclose(a.weights, b.weights)
+    assert [r.prediction for r in together[2].predict(trains[1]).limit(2).collect()] == [r.prediction for r in alone[2].predict(trains[1]).limit(2).collect()]
