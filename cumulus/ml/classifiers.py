@@ -172,11 +172,15 @@ class KNNModel(FittedModel):
                         found.append((name, label, far[j], names[j], labels[j]))
             return pd.DataFrame(found, columns=[key, "label", "_d", "_n", "_l"])
 
+        def grouped(side: DataFrame, by: list[str]):
+            """Rows by group, under new column names, as both sides may stem from one table."""
+            return side.select(*[F.col(c).alias(c) for c in (key, "features", "label", *by)]).groupBy(*by)
+
         if self.n_train <= self.chunk_rows:  # one block: test rows come in parts that each meet all of it
             parts = max(1, math.ceil(rows.count() / self.chunk_rows))
-            part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part")
-            test = rows.select(key, "features", "label", part).groupBy("part")
-            train = self.train.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")).groupBy("part")
+            part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+            test = grouped(rows.withColumn("part", part), ["part"])
+            train = grouped(self.train.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), ["part"])
         else:
             pivots = self.pivots()
             sides = {"test": self.in_blocks(rows, pivots), "train": self.in_blocks(self.train, pivots)}
@@ -185,8 +189,7 @@ class KNNModel(FittedModel):
                 parts = placed.groupBy("block").agg(F.ceil(F.count("*") / self.chunk_rows).alias("parts"))
                 placed = placed.join(parts, "block").withColumn(f"{side}_part", F.col("spread") % F.col("parts"))
                 placed = placed.withColumnRenamed("block", side).join(pairs, [side, f"{side}_part"])
-                # New names for each side's columns, as both may stem from one table.
-                sides[side] = placed.select(*[F.col(c).alias(c) for c in (key, "features", "label", *met)]).groupBy(*met)
+                sides[side] = grouped(placed, met)
             test, train = sides.values()
         types = {f.name: f.dataType.simpleString() for f in rows.schema}
         schema = f"{key} {types[key]}, label int, _d double, _n {types[key]}, _l int"

@@ -159,3 +159,12 @@ def test_far_blocks_never_meet(spark):
     blocks = [side.groupBy("block").agg((F.count("*") / 15).alias("n")).select(F.sum(F.ceil("n"))).first()[0] for side in sides]
     met = model.meetings(*sides, pivots)
     assert met.count() == met.distinct().count() < 0.3 * blocks[0] * blocks[1]
+
+
+@pytest.mark.parametrize("chunk_rows", [20000, 7])
+def test_neighbours_of_rows_from_one_table_can_be_counted(spark, tmp_path, chunk_rows):
+    rows = [(f"s{i:02}", [i / 7, i % 5 / 3], i % 2) for i in range(30)]
+    spark.createDataFrame(rows, "state string, features array<double>, label int").write.parquet(str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    model = C.NearestNeighbors(chunk_rows=chunk_rows).fit(table.where("state < 's20'"))
+    assert model.predict(table.where("state >= 's20'")).count() == 10
