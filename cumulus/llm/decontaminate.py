@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.tables import ascii_lower, merged_spans, small_side, written
+from cumulus.llm.tables import ascii_lower, light_side, small_side, written
 
 WINDOW = 10
 #: ASCII characters other than letters and digits; all other characters belong to words.
@@ -72,48 +72,52 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     marker = docs.sparkSession.range(1).select(F.lit(0).alias("m"), F.lit(0).cast("long").alias("h"))
     blocks = written(blocks.unionByName(marker), "benchmark-blocks")
 
+    # Each block takes along only the words that its windows can hold, never the whole text.
     def aligned(m: int) -> Column:
         b = _block(m)
         starts = F.when(
             F.size("w") >= m, F.sequence(F.lit(0), F.size("w") - b, F.lit(b))
         ).otherwise(F.array().cast("array<int>"))
-        return F.transform(
-            starts,
-            lambda at: F.struct(F.lit(m).alias("m"), at.alias("at"), F.xxhash64(F.slice("w", at + 1, b)).alias("h")),
-        )
 
-    keep = F.array(F.struct(F.lit(0).alias("m"), F.lit(0).alias("at"), F.lit(0).cast("long").alias("h")))
+        def looked_at(at: Column) -> Column:
+            first = F.greatest(F.lit(0), at + b - m)
+            near = F.array_join(F.slice("w", first + 1, F.least(at + m, F.size("w")) - first), " ")
+            return F.struct(F.lit(m).alias("m"), first.alias("first"), F.xxhash64(F.slice("w", at + 1, b)).alias("h"), near.alias("near"))
+
+        return F.transform(starts, looked_at)
+
+    nothing = F.struct(F.lit(0).alias("m"), F.lit(0).alias("first"), F.lit(0).cast("long").alias("h"), F.lit("").alias("near"))
     looked_up = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("w"))
-        .select("doc_id", "text_hash", "w", F.explode(F.concat(keep, *map(aligned, lengths))).alias("x"))
-        .select("doc_id", "text_hash", "w", "x.m", "x.at", "x.h")
-        .join(small_side(blocks), ["m", "h"])
+        .withColumn("n_words", F.size("w"))
+        .select("doc_id", "text_hash", "n_words", F.explode(F.concat(F.array(nothing), *map(aligned, lengths))).alias("x"))
+        .select("doc_id", "text_hash", "n_words", "x.*")
+        .join(light_side(blocks), ["m", "h"])
+        .withColumn("near", F.split("near", " "))
     )
-    # Starts of the windows that contain the matching block and lie within the document.
-    b = F.floor((F.col("m") + 1) / 2).cast("int")
-    first = F.greatest(F.lit(0), F.col("at") + b - F.col("m"))
-    last = F.least(F.col("at"), F.size("w") - F.col("m"))
     around = F.when(F.col("m") == 0, F.array(F.struct(F.lit(0).alias("s"), F.lit("").alias("gram")))).otherwise(
         F.transform(
-            F.sequence(first, last),
-            lambda s: F.struct(s.alias("s"), F.array_join(F.slice("w", s + 1, F.col("m")), " ").alias("gram")),
+            F.sequence(F.lit(0), F.size("near") - F.col("m")),
+            lambda k: F.struct((F.col("first") + k).alias("s"), F.array_join(F.slice("near", k + 1, F.col("m")), " ").alias("gram")),
         )
     )
     found = (
-        looked_up.select("doc_id", "text_hash", "m", F.size("w").alias("n_words"), F.explode(around).alias("y"))
+        looked_up.select("doc_id", "text_hash", "m", "n_words", F.explode(around).alias("y"))
         .select("doc_id", "text_hash", "m", "n_words", "y.s", "y.gram")
-        .join(small_side(grams), ["m", "gram"], "left")
+        .join(light_side(grams), ["m", "gram"], "left")
     )
-    hit = F.when(F.col("items").isNotNull(), F.struct(F.col("s").alias("start"), (F.col("s") + F.col("m")).alias("end")))
+    hit = F.when(F.col("items").isNotNull(), F.struct("s", "m"))
     grouped = found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").cast("long").alias("n_words"),
-        F.array_sort(F.collect_set(hit)).alias("hits"),
+        F.collect_set(hit).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    spans = merged_spans(F.col("hits"))
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return grouped.withColumn("spans", spans).select(
-        "doc_id", "text_hash", "n_words", "spans", n_hit.alias("n_hit"), "items"
+    covered = F.flatten(F.transform("hits", lambda x: F.sequence(x["s"], x["s"] + x["m"] - 1)))
+    grouped = grouped.withColumn("covered", F.array_sort(F.array_distinct(covered)))
+    after = F.transform("covered", lambda x: x + 1)
+    spans = F.arrays_zip(F.array_except("covered", after).alias("start"), F.array_except(after, "covered").alias("end"))
+    return grouped.select(
+        "doc_id", "text_hash", "n_words", spans.alias("spans"), F.size("covered").cast("long").alias("n_hit"), "items"
     )
 
 

@@ -92,6 +92,16 @@ def test_decontamination_matches_a_scan_of_all_windows(spark, docs):
     assert decontaminate.contamination(docs, empty(benchmark)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_passages_in_very_long_texts(spark):
+    passage = " ".join(f"w{i}" for i in range(10))
+    benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    rows = [(1, f"{passage} and {passage} " * 15_000), (2, "one two three four " * 100_000)]
+    found = {r.doc_id: r for r in decontaminate.contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert (found[1].n_words, found[1].n_hit, len(found[1].spans)) == (315_000, 300_000, 15_001)
+    assert [tuple(s) for s in found[1].spans[:2]] == [(0, 10), (11, 31)]
+    assert (found[2].n_words, found[2].n_hit, found[2].spans) == (400_000, 0, [])
+
+
 @pytest.mark.parametrize("hot", [10_000, 1])
 def test_repeated_strings_match_a_count_of_all(spark, monkeypatch, hot):
     monkeypatch.setattr(suffix_dedup, "HOT", hot)
