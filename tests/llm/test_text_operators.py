@@ -316,6 +316,19 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
         assert all(found[i] == (0, i) for i in range(605, 610))
 
 
+def test_estimates_from_codes_are_unbiased_and_keep_close_pairs():
+    rng = np.random.default_rng(9)
+    first = rng.normal(size=(20_000, 72))
+    pairs = np.concatenate([first, first + rng.normal(size=first.shape) * rng.uniform(0.05, 2, size=(len(first), 1))])
+    pairs /= np.linalg.norm(pairs, axis=1, keepdims=True)
+    codes, i = vector_codes.Codes(vector_codes.encode(pairs)), np.arange(len(first))
+    exact = (pairs[i] * pairs[i + len(i)]).sum(axis=1)
+    error = codes.estimate(i, i + len(i)) - exact
+    assert abs(error.mean()) < 0.002 and error.std() < 0.1
+    left = codes.open(i, i + len(i), 0.95)
+    assert left[exact >= 0.95].all() and left[exact < 0.6].mean() < 0.02
+
+
 def test_checksums_of_ids(spark, tmp_path):
     docs = spark.createDataFrame([(5, None), (2, "the end")], "doc_id long, text string")
     token_store.write_tokens(docs, str(tmp_path / "t"))
