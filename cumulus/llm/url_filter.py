@@ -18,45 +18,45 @@ GRAMS = (3, 4, 5)
 #: Most rows of the labelled table that a fit takes.
 MOST_LABELLED = 100_000
 
-#: Hosts and paths of a starting set of labelled urls, made up for this purpose.
+#: Words in the hosts of a starting set of labelled urls: gambling, medicine spam, adult content,
+#: advertising, link farms, fraud and cracked software on one side, everyday subjects on the other.
 BLOCKED = """
-casino-bonus.example/win  best-casino.example/slots  online-casino.example/play  casino-royal.example/en/spin
-free-spins.example/bonus  bets-today.example/odds  sport-bets.example/free  free-poker.example/win  lotto-win.example/now
-cheap-meds.example/order  pills-online.example/buy  buy-pills.example/cheap  cheap-viagra.example/pills  discount-pills.example/rx
-adult-video.example/hot  adult-chat.example/live  xxx-adult.example/cams  sex-cams.example/adult  porn-tube.example/xxx
-spam-links.example/seo  link-farm.example/backlinks  seo-spam.example/farm  content-farm.example/spam
-ads-server.example/click  ad-track.example/pixel  track-ads.example/banner  popup-ads.example/track  click-tracker.example/ads
-free-money.example/cash  payday-loans.example/fast  crypto-win.example/double  hot-singles.example/meet  cheap-replica.example/watches
-www.spam-blog.example/2  spam-mail.example/list  my-spam.example/en/5  server-farm-links.example/en/9  click-farm.example/en/31
-www.cheap-pharma.example/en/4  blog.cheap-pills-now.example/7  diet-pills.example/en/66  cheap-loans.example/es/12
-adult-dating.example/en/3  www.adult-zone.example/fr/8  adults-only.example/de/19  m.adult-shop.example/en/70
-ads-network.example/en/2  www.ads-click.example/de/5  tracking-ads.example/fr/17  m.ad-tracker.example/en/90
-casino-games.example/en/6  www.casino-online.example/es/41  win-casino.example/fr/55  m.win-big.example/en/23
-bets-live.example/en/8  www.free-bet.example/de/14  free-casino.example/en/77  best-bets.example/fr/35
-free-download.example/crack  warez-keys.example/serial  phish-login.example/verify  win-prize.example/claim  malware-free.example/install
+casino poker slots jackpot roulette blackjack betting bets lotto bingo gambling spins bonus wager
+viagra cialis pills pharma steroids slimming
+porn xxx adult sex cams nude escort hookup singles webcam erotic
+adserver ads adclick popup banner tracker tracking affiliate clicks doubleclick
+spam backlinks linkfarm seolinks contentfarm clickbait
+payday loans freemoney fastcash getrich prize winner replica forex cryptodouble giveaway
+phishing malware keygen warez cracked serials torrent nulled
 """
 ALLOWED = """
-news.example/2024/story  www.dailynews.example/world/12  blog.gardening.example/en/30  docs.python.example/library/re.html
-university.example/research/papers  library.example/catalogue/88  m.weather.example/forecast  www.recipes.example/soup/14.html
-wiki.example/History_of_trade  museum.example/visit  www.cityhall.example/services/4  science.example/articles/311
-blog.travelnotes.example/es/72  www.bookshop.example/de/authors  forum.woodwork.example/thread/551  health.example/en/nutrition
-www.orchestra.example/concerts  school.example/timetable  maps.example/region/north  www.railway.example/fr/stations
-history.example/de/archive/5  m.thesaurus.example/en/word  www.mountains.example/routes/9  language.example/grammar
-www.there.example/en/101  blog.nation.example/en/853  www.than.example/fr/960  m.station.example/en/474.html
-thenorth.example/de/671  www.information.example/en/369  therapist.example/es/533  blog.tradition.example/en/2
-thatcher.example/en/51  southbay.example/en/217  truth.example/en/33  blog.youthorchestra.example/en/805  bathtub.example/en/64
-www.tablemaker.example/en/38  noble.example/en/440  m.thimble.example/en/571  assembly.example/en/12  monthly.example/en/609
-www.bimonthly.example/en/94  plinth.example/en/350  anthem.example/en/7  www.identity.example/en/188  method.example/en/26
-what.example/en/72  www.hathaway.example/en/410  thatch.example/en/935  m.thousand.example/en/683  athens.example/en/246
-fourth.example/en/519  thistle.example/en/81  www.earthly.example/en/302  healthy.example/en/777  mathematics.example/en/5
-blog.mountain.example/en/163  ointment.example/en/29  cantable.example/en/448  www.ninth.example/en/851  thorough.example/en/90
-www.thread.example/en/148.html  mention.example/fr/978  www.others.example/de/25  notion.example/en/685
+news weather garden recipes kitchen cooking bakery restaurant coffee farm forest river mountain ocean island
+university school college library museum gallery theatre music orchestra guitar piano dance film photo
+science physics chemistry biology history geography language grammar dictionary poetry books author journal research
+code software developer python linux database network computer hardware robot engineer design
+bank insurance account office company market shop store fashion shoes furniture
+hospital doctor health dental nursing fitness yoga running cycling football tennis hockey swimming climbing
+city council government police court law parliament embassy tax post
+travel hotel railway airport flights bus maps camping sailing
+family children baby wedding church charity volunteer community forum club
+car motor bicycle house building architect plumbing energy solar electric
+animal horse birds fishing puzzle chess radio magazine
 """
+#: Beginnings of hosts, and paths, which both sides share so that neither tells them apart.
+PREFIXES = ["", "www.", "blog.", "m."]
+PATHS = ["", "/", "/en/12", "/index.html", "/de/7", "/about", "/2024/05/story", "/login", "/fr/305", "/item?id=9", "/es/48.html"]
 
 
 def starting_labels(spark: SparkSession) -> DataFrame:
-    """The starting set as a table: url, blocked."""
-    rows = [(f"http://{u}", blocked) for held, blocked in ((BLOCKED, True), (ALLOWED, False)) for u in held.split()]
+    """The starting set as a table (url, blocked): each word alone and with others of its side."""
+    rows = []
+    for text, blocked in ((BLOCKED, True), (ALLOWED, False)):
+        words = text.split()
+        for i, word in enumerate(words):
+            for k, mark in enumerate(("", "-", "", "-")):
+                other = words[(i + 7 * k) % len(words)] if k else ""
+                at = 4 * i + k
+                rows.append((f"http://{PREFIXES[(i + k) % 4]}{word}{mark}{other}.example{PATHS[at % len(PATHS)]}", blocked))
     return spark.createDataFrame(rows, "url string, blocked boolean")
 
 
@@ -99,7 +99,7 @@ def score(weights: np.ndarray, hosts: pa.Array, paths: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-(total / np.sqrt(held) + weights[-1])))
 
 
-def train(labelled: DataFrame, steps: int = 400, rate: float = 4.0, penalty: float = 1e-5) -> np.ndarray:
+def train(labelled: DataFrame, steps: int = 1500, rate: float = 4.0, penalty: float = 1e-5) -> np.ndarray:
     """Fit the regression to a table of url and blocked, of which at most ``MOST_LABELLED``
     rows in url order are taken. Rows with a null are left out. The last weight is the bias."""
     host, path = host_and_path(F.col("url"))

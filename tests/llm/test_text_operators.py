@@ -296,6 +296,30 @@ def test_url_rules_and_regression(spark):
     assert judged.where("verdict != want").count() == 0
 
 
+def test_verdicts_on_hosts_that_training_lacks(spark):
+    """Made-up hosts, none of them in the starting set; the ordinary ones use other words than it does."""
+    ordinary = """
+    gitrepo.example/project/issues quilting.example/patterns northbridge.example/login www.tomatoes.example/soup astronomy.example/en/3
+    www.ferry.example/timetable blog.carpenter.example/oak pottery.example/de/8 volcano.example/facts m.subway.example/line/4
+    www.lighthouse.example/visit translate.example/en/fr beekeeper.example/honey www.savings.example/login spreadsheet.example/help
+    kindergarten.example/menu www.marathon.example/results glacier.example/fr/20 philosophy.example/kant thunder.example/en/91
+    www.violin.example/lessons greenhouse.example/es/5 compiler.example/docs notary.example/forms www.penguin.example/
+    """.split()
+    unwanted = """
+    grand-casino.example/en/3 www.luckyslots.example/play pokernight.example/login cheap-pills.example/de/8 onlinepharma.example/order
+    xxxvideo.example/en/44 www.sexchat.example/ hot-cams.example/fr/2 adult-zone.example/about bestbets.example/es/5
+    ads.bigserver.example/x www.popups.example/show spamlist.example/en/9 quickloans.example/apply warezworld.example/get
+    """.split()
+    labelled = url_filter.starting_labels(spark)
+    hosts = {r.h for r in labelled.select(url_filter.host_and_path(labelled["url"])[0].alias("h")).collect()}
+    rows = [(f"http://{u}", want) for held, want in ((ordinary, "allow"), (unwanted, "block")) for u in held]
+    assert not hosts & {u.split("/")[2] for u, _ in rows}
+    judged = url_filter.judge(spark.createDataFrame(rows, "url string, want string"), {}, url_filter.train(labelled)).collect()
+    blocked = {want: [r.url for r in judged if (r.want, r.verdict) == (want, "block")] for want in ("allow", "block")}
+    assert not blocked["allow"]
+    assert len(blocked["block"]) >= 0.6 * len(unwanted)
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 48))
