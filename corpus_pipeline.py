@@ -7,6 +7,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cumulus.llm import bpe, decontaminate, language_id, minhash, pii
 from cumulus.llm.tables import shared_folder
@@ -14,8 +15,10 @@ from cumulus.llm.tables import shared_folder
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is recognised, learning from the labelled ones."""
-    found = language_id.identify(docs, language_id.learn_languages(docs))
-    return found.where("not rejected").select(*docs.columns)
+    # All other columns go along as one, so that none is taken for a result of the same name.
+    row = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    found = language_id.identify(docs.select("text", row), language_id.learn_languages(docs)).where("not rejected")
+    return found.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
