@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cumulus.ml.rows import as_vectors
+from cumulus.ml.rows import as_vectors, in_order
 from cumulus.plans.storage import exists
 
 SEED = 42
@@ -391,10 +391,8 @@ class MLlibClassifier:
         if isinstance(estimator, LinearSVC) and train.select("label").distinct().count() == 1:
             # With one class in the training rows, this predicts that class for every row.
             estimator = LogisticRegression(featuresCol="fv", labelCol="label")
-        ordered = train.orderBy(key) if key in train.columns else train  # seeded fits depend on row order
-        x = transform(ordered) if transform else ordered
-        parts = max(1, math.ceil(n / self.rows_per_partition))
-        fitted_on = as_vectors(x).coalesce(parts).persist()
+        ordered = in_order(train, key, n, self.rows_per_partition)  # seeded fits depend on row order
+        fitted_on = as_vectors(transform(ordered) if transform else ordered).persist()
         try:
             model = estimator.fit(fitted_on)
         finally:
@@ -595,8 +593,7 @@ class NeuralNet:
                 if held:
                     yield i, (np.array([r["features"] for r in held], dtype=float), np.array([r["label"] for r in held]))
 
-            ordered = trains[i].orderBy(key).select("features", "label")
-            return ordered.coalesce(math.ceil(sizes[i] / self.rows_per_partition)).rdd.mapPartitions(block)
+            return in_order(trains[i], key, sizes[i], self.rows_per_partition).select("features", "label").rdd.mapPartitions(block)
 
         free = {i: np.repeat([1.0, 0.0, 1.0, 0.0], [d * hidden, hidden, hidden * 2, 2]) for i, d in inputs.items()}
         descents, asked = {}, {}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +38,14 @@ def split(rows: DataFrame, key: str = "state", seed: int = 42) -> tuple[DataFram
 def as_vectors(rows: DataFrame, col: str = "features", out: str = "fv") -> DataFrame:
     """MLlib needs a vector column; convert the array column alongside it."""
     return rows.withColumn(out, array_to_vector(F.col(col)))
+
+
+def in_order(rows: DataFrame, key: str, n: int, rows_per_partition: int = 50000) -> DataFrame:
+    """The ``n`` rows sorted by ``key``, in no more partitions than they fill.
+
+    Each partition is sorted as a whole. If the sorted parts of a wide shuffle were put together
+    afterwards, one task would hold the memory of a sort, and of each later step, for every part.
+    """
+    parts, by = math.ceil(n / rows_per_partition), key if key in rows.columns else "features"
+    placed = rows.repartitionByRange(parts, by) if parts > 1 else rows.repartition(1)
+    return placed.sortWithinPartitions(by)

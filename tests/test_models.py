@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cumulus.ml import classifiers as C
 from cumulus.ml import jobs as J
 from cumulus.ml.evaluation import confusion_metrics
+from cumulus.ml.rows import in_order
 from tests.compare import assert_same
 
 
@@ -168,3 +169,13 @@ def test_neighbours_of_rows_from_one_table_can_be_counted(spark, tmp_path, chunk
     table = spark.read.parquet(str(tmp_path / "rows"))
     model = C.NearestNeighbors(chunk_rows=chunk_rows).fit(table.where("state < 's20'"))
     assert model.predict(table.where("state >= 's20'")).count() == 10
+
+
+def test_training_rows_are_sorted_in_few_partitions(spark):
+    """However wide the session shuffles, one task doesn't hold a sort for each part of a shuffle."""
+    rows = spark.createDataFrame([(f"s{i * 7 % 40:02}", [float(i)], i % 2) for i in range(40)], "state string, features array<double>, label int")
+    held = in_order(rows, "state", 40)
+    assert [r.state for r in held.collect()] == [f"s{i:02}" for i in range(40)]
+    assert held.rdd.getNumPartitions() == 1 and "CoalescedRDD" not in held.rdd.toDebugString().decode()
+    parts = in_order(rows, "state", 40, 15).rdd.glom().collect()
+    assert len(parts) == 3 and [r.state for part in parts for r in part] == [f"s{i:02}" for i in range(40)]
