@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cumulus.functions.columns import KEY_COLS, county_key
 from cumulus.operators.panel import PANEL_COLUMNS
@@ -20,9 +21,14 @@ from cumulus.plans.storage import checkpoint_root, exists, read_written
 from cumulus.sources.schemas import COUNTY_REPORTS
 
 
-def county_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """New county files under ``source`` as a stream, ``files_per_batch`` files per batch."""
-    return spark.readStream.schema(COUNTY_REPORTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def file_stream(spark: SparkSession, schema: StructType, source: str, files_per_batch: int | None) -> DataFrame:
+    """New files under ``source`` as a stream, ``files_per_batch`` files per batch.
+
+    Each batch rewrites what it touches of the stored tables, which can be all of them. With None,
+    a batch takes every file that waits, so catching up costs one rewrite, however many they are.
+    """
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(source)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -38,14 +44,14 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 # ------------------------------------------------------------------ upsert
 
 
-def run_county_upsert(spark: SparkSession, source: str, panel_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_county_upsert(spark: SparkSession, source: str, panel_path: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Upsert each batch into the stored current panel; returns the panel when caught up."""
     checkpoint_root(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         panel_store.upsert_panel(batch.sparkSession, batch, panel_path)
 
-    _run(county_stream(spark, source, files_per_batch), handle, checkpoint)
+    _run(file_stream(spark, COUNTY_REPORTS, source, files_per_batch), handle, checkpoint)
     return panel_store.read_panel(spark, panel_path)
 
 
@@ -65,7 +71,7 @@ def state_sums(panel_rows: DataFrame) -> DataFrame:
 
 
 def run_state_county_sums(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Keep per-state daily sums of the current county panel.
 
@@ -101,7 +107,7 @@ def run_state_county_sums(
             .parquet(sums_path)
         )
 
-    _run(county_stream(spark, source, files_per_batch), handle, checkpoint)
+    _run(file_stream(spark, COUNTY_REPORTS, source, files_per_batch), handle, checkpoint)
     return read_written(spark, sums_path, f"{SUMS}, {month} date").drop(month)
 
 
@@ -113,40 +119,34 @@ def revision_entries(rows: DataFrame) -> DataFrame:
 
     The current report among earlier rows is the best one at the latest
     earlier ``loaded_at`` (ties: larger cases, then larger deaths). Rows with
-    no earlier row get no entry; exact repeats each get their own entry.
+    no earlier row get no entry; exact repeats each get their own entry. All
+    rows of a county and date meet once, in one window over their arrival times.
+    Other columns of ``rows`` are kept.
     """
-    keyed = rows.select(*county_key(), *PANEL_COLUMNS)
-    grp = [*KEY_COLS, "date"]
-    best_at = keyed.groupBy(*grp, "loaded_at").agg(
-        F.max(F.struct(F.col("cases").alias("c"), F.col("deaths").alias("d"))).alias("best")
-    )
-    w = Window.partitionBy(*grp).orderBy("loaded_at")
-    prev = best_at.select(
-        *grp,
-        "loaded_at",
-        F.lag("best").over(w).alias("_prev"),
-        F.lag("loaded_at").over(w).alias("prev_loaded_at"),
-    ).where(F.col("prev_loaded_at").isNotNull())
-    joined = keyed.alias("r").join(
-        prev.alias("p"),
-        [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in grp] + [F.col("r.loaded_at") == F.col("p.loaded_at")],
-        "inner",
-    )
-    return joined.select(
-        F.col("r.fips").alias("fips"),
-        F.col("r.state").alias("state"),
-        F.col("r.county").alias("county"),
-        F.col("r.date").alias("date"),
-        F.col("r.loaded_at").alias("loaded_at"),
-        F.col("r.cases").alias("cases"),
-        F.col("p._prev.c").alias("prev_cases"),
-        F.col("p.prev_loaded_at").alias("prev_loaded_at"),
-        (F.col("r.cases") - F.col("p._prev.c")).alias("delta_cases"),
+    arrival = Window.partitionBy(*KEY_COLS, "date").orderBy(F.unix_micros("loaded_at"))
+    earlier = arrival.rangeBetween(Window.unboundedPreceding, -1)
+    more = [c for c in rows.columns if c not in PANEL_COLUMNS]
+    found = rows.where(F.col("loaded_at").isNotNull()).select(*county_key(), *PANEL_COLUMNS, *more)
+    return (
+        found.withColumn("prev", F.max(F.struct("loaded_at", "cases", "deaths")).over(earlier))
+        .where(F.col("prev").isNotNull())
+        .select(
+            "fips",
+            "state",
+            "county",
+            "date",
+            "loaded_at",
+            "cases",
+            F.col("prev.cases").alias("prev_cases"),
+            F.col("prev.loaded_at").alias("prev_loaded_at"),
+            (F.col("cases") - F.col("prev.cases")).alias("delta_cases"),
+            *more,
+        )
     )
 
 
 def run_revision_log(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int = 1, buckets: int = 4
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1, buckets: int = 4
 ) -> DataFrame:
     """Log every row that revises or repeats an earlier-arrived report.
 
@@ -156,12 +156,13 @@ def run_revision_log(
     recomputes the entries of the county-dates it touched over all their
     arrivals so far and writes them to its own slot of the log; a late row
     therefore also corrects the entries of rows that arrived before it. The
-    log's current content is, per county-date, the slot of the last batch that
-    touched it. A replayed batch rewrites only its own slots.
+    log's current content is, per county-date, the last slot that has entries of it:
+    a county-date that has entries keeps having some, whatever arrives later. A
+    replayed batch rewrites only its own slots.
     """
     checkpoint_root(spark)
     arrivals_path, log_path = f"{out_dir}/arrivals", f"{out_dir}/log"
-    grp = [*KEY_COLS, "date"]
+    touched = F.max("batch_id").over(Window.partitionBy(*county_key(), "date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -180,29 +181,16 @@ def run_revision_log(
             .parquet(arrivals_path)
         )
         history = s.read.parquet(arrivals_path).where(part.isin(parts) & (F.col("batch_id") <= batch_id))
-        touched = rows.select(*county_key(), "date").distinct()
-        keyed_hist = history.select(*county_key(), *PANEL_COLUMNS)
-        relevant = keyed_hist.join(
-            touched,
-            [keyed_hist[c].eqNullSafe(touched[c]) for c in grp],
-            "left_semi",
-        ).select(*PANEL_COLUMNS)
-        entries = revision_entries(relevant).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        marker = touched.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        history = history.select(*PANEL_COLUMNS, touched.alias("batch_id")).where(F.col("batch_id") == batch_id)
         (
-            entries.write.mode("overwrite")
+            revision_entries(history)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(f"{log_path}/entries")
         )
-        (
-            marker.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{log_path}/touched")
-        )
 
-    _run(county_stream(spark, source, files_per_batch), handle, checkpoint)
+    _run(file_stream(spark, COUNTY_REPORTS, source, files_per_batch), handle, checkpoint)
     return current_log(spark, log_path)
 
 
@@ -212,13 +200,6 @@ def current_log(spark: SparkSession, log_path: str) -> DataFrame:
         "fips bigint, state string, county string, date date, loaded_at timestamp, cases bigint, "
         "prev_cases bigint, prev_loaded_at timestamp, delta_cases bigint"
     )
-    if not exists(spark, f"{log_path}/entries"):
-        return spark.createDataFrame([], schema)
-    written = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{log_path}/entries")
-    cols = written.columns[:-1]
-    grp = [*KEY_COLS, "date"]
-    last = spark.read.parquet(f"{log_path}/touched").groupBy(*grp).agg(F.max("batch_id").alias("batch_id"))
-    entries = written.select(*county_key(), *cols, "batch_id")
-    return entries.join(
-        last, [entries[c].eqNullSafe(last[c]) for c in grp] + [entries["batch_id"] == last["batch_id"]], "left_semi"
-    ).select(*cols)
+    written = read_written(spark, f"{log_path}/entries", f"{schema}, batch_id bigint")
+    last = F.max("batch_id").over(Window.partitionBy(*county_key(), "date"))
+    return written.withColumn("last", last).where(F.col("batch_id") == F.col("last")).drop("batch_id", "last")

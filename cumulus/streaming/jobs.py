@@ -2,7 +2,7 @@
 
 The delivered table file is the stream's source (matched by a glob, so the
 folder holding it may gain further files); each job runs until it has caught
-up (``availableNow``) and returns its maintained table. Outputs and stream
+up (``availableNow``), with all waiting files in one batch, and returns its maintained table. Outputs and stream
 checkpoints live under the session's checkpoint folder, so a rerun resumes
 from the recorded progress.
 """
@@ -24,25 +24,25 @@ def _source(base_dir: str, name: str) -> str:
 def stream_county_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current county panel kept up to date from the county reports stream."""
     out = job_dir(spark, "stream_county_upsert", base_dir)
-    return cs.run_county_upsert(spark, _source(base_dir, "county_reports"), f"{out}/panel", f"{out}/_checkpoint")
+    return cs.run_county_upsert(spark, _source(base_dir, "county_reports"), f"{out}/panel", f"{out}/_checkpoint", None)
 
 
 def stream_state_daily_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """State daily changes, corrected when an earlier date arrives late."""
     out = job_dir(spark, "stream_state_daily_changes", base_dir)
-    return ss.run_state_daily_changes(spark, _source(base_dir, "state_reports"), out, f"{out}/_checkpoint")
+    return ss.run_state_daily_changes(spark, _source(base_dir, "state_reports"), out, f"{out}/_checkpoint", None)
 
 
 def stream_county_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log of rows that revise or repeat an earlier-arrived county report."""
     out = job_dir(spark, "stream_county_revision_log", base_dir)
-    return cs.run_revision_log(spark, _source(base_dir, "county_reports"), out, f"{out}/_checkpoint")
+    return cs.run_revision_log(spark, _source(base_dir, "county_reports"), out, f"{out}/_checkpoint", None)
 
 
 def stream_state_county_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per state and date, sums of current county cases and deaths."""
     out = job_dir(spark, "stream_state_county_sums", base_dir)
-    return cs.run_state_county_sums(spark, _source(base_dir, "county_reports"), out, f"{out}/_checkpoint")
+    return cs.run_state_county_sums(spark, _source(base_dir, "county_reports"), out, f"{out}/_checkpoint", None)
 
 
 # Reference SQL (DuckDB) of the final results once every row has arrived.

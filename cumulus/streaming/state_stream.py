@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 from cumulus.operators.panel import series_changes
 from cumulus.plans.storage import checkpoint_root, exists, read_written
 from cumulus.sources.schemas import STATE_REPORTS
-from cumulus.streaming.county_stream import _run
+from cumulus.streaming.county_stream import _run, file_stream
 
 BUCKETS = 16
 CHANGES = "state string, date date, cases bigint, deaths bigint, new_cases bigint, new_deaths bigint, bucket int"
 
 
-def state_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(STATE_REPORTS).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-
-
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64("state"), F.lit(buckets)).cast("int")
 
@@ -53,7 +49,7 @@ def merge_state_batch(spark: SparkSession, batch: DataFrame, path: str, buckets:
 
 
 def run_state_daily_changes(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Maintain state daily changes from a stream of state files; returns the table."""
     checkpoint_root(spark)
@@ -62,5 +58,5 @@ def run_state_daily_changes(
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_state_batch(batch.sparkSession, batch, path)
 
-    _run(state_stream(spark, source, files_per_batch), handle, checkpoint)
+    _run(file_stream(spark, STATE_REPORTS, source, files_per_batch), handle, checkpoint)
     return read_written(spark, path, CHANGES).drop("bucket")

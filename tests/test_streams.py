@@ -12,8 +12,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cumulus.plans import reference_sql as R
+from cumulus.plans.storage import job_dir
 from cumulus.sources.readers import read_table
-from cumulus.sources.schemas import COUNTY_REPORTS
+from cumulus.sources.schemas import COUNTY_REPORTS, SCHEMAS
 from cumulus.streaming import county_stream as cs
 from cumulus.streaming import jobs as SJ
 from cumulus.streaming import state_stream as ss
@@ -109,3 +110,18 @@ def test_sums_follow_a_county_to_another_state_and_the_log_may_be_empty(spark, t
     spark.createDataFrame(MOVED[2:], COUNTY_REPORTS).coalesce(1).write.mode("append").parquet(str(landing))
     sums = cs.run_state_county_sums(spark, str(landing), f"{tmp_path}/sums", f"{tmp_path}/sums/ck")
     assert {(r.state, r.counties, r.county_cases) for r in sums.collect()} == {("North", 1, 5), ("South", 1, 11)}
+
+
+@pytest.mark.parametrize("job,table", [
+    (SJ.stream_county_upsert, "county_reports"),
+    (SJ.stream_county_revision_log, "county_reports"),
+    (SJ.stream_state_county_sums, "county_reports"),
+    (SJ.stream_state_daily_changes, "state_reports"),
+])
+def test_stream_jobs_catch_up_with_many_files_in_one_batch(spark, tmp_path, job, table):
+    rows = {"county_reports": MOVED, "state_reports": [(datetime.date(2021, 1, i), "Ash", 1, i, i) for i in (1, 2, 3)]}[table]
+    for row in rows:
+        spark.createDataFrame([row], SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+    job(spark, str(tmp_path))
+    commits = os.listdir(f"{job_dir(spark, job.__name__, str(tmp_path))}/_checkpoint/commits")
+    assert [name for name in commits if name.isdigit()] == ["0"]
