@@ -118,9 +118,13 @@ def label_sweep(feature_table: DataFrame, ks=SWEEP_KS, target: str = "deaths") -
 
 
 def study_feature_table(tables: RawTables) -> DataFrame:
-    """Feature table straight from the raw tables, through the current county panel."""
+    """Feature table straight from the raw tables, through the current county panel.
+
+    No feature needs county names, so they are shuffled only where they identify a county.
+    """
+    names = F.when(F.col("fips").isNull(), F.col("county"))
     return state_feature_table(
-        current_panel(tables.county_reports),
+        current_panel(tables.county_reports.withColumn("county", names)),
         tables.state_reports,
         tables.mask_survey,
         tables.college_reports,
