@@ -111,11 +111,12 @@ def county_rolling_changes(county_reports: DataFrame, days: int = 7) -> DataFram
     """Per panel row, the mean of daily new cases over the ``days`` calendar days ending with it.
 
     A day without a report adds nothing, as its cases arrive with the next report.
-    NULL until the county has a report from before those days.
+    NULL until the county has a report from before those days. The windows have the order of
+    the daily changes, so rows are sorted once for all of them.
     """
-    series = Window.partitionBy(*KEY_COLS).orderBy(F.unix_date("date"))
-    first = F.min("date").over(series.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("new_cases").over(series.rangeBetween(1 - days, Window.currentRow))
+    series = f"PARTITION BY {', '.join(KEY_COLS)} ORDER BY date RANGE BETWEEN"
+    first = F.expr(f"min(date) OVER ({series} UNBOUNDED PRECEDING AND CURRENT ROW)")
+    total = F.expr(f"sum(new_cases) OVER ({series} {days - 1} PRECEDING AND CURRENT ROW)")
     return _keyed_daily_changes(county_reports).select(
         "fips",
         "state",

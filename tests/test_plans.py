@@ -66,3 +66,11 @@ def test_flood_of_copies_collapses(spark):
     df = spark.createDataFrame(rows, COUNTY_REPORTS).repartition(8)
     got = current_panel(df).collect()
     assert len(got) == 1 and got[0].cases == 12 and got[0].deaths is None
+
+
+def test_rolling_changes_sort_no_more_often_than_daily_changes(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from cumulus.plans import jobs
+
+    rolling, daily = (_plan(job(spark, base)).count("Sort [") for job in (jobs.county_rolling_changes, jobs.county_daily_changes))
+    assert rolling == daily > 0
