@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.functions.columns import KEY_COLS
+
 
 def group_moments(df: DataFrame, keys: list[str], columns: dict[str, tuple[str, str]]) -> DataFrame:
     """Mean and sample standard deviation of each column per group.
@@ -86,11 +88,13 @@ FACILITY_FEATURE_COLUMNS = [n for pair in FACILITY_FEATURES.values() for n in pa
 
 def county_study(changes: DataFrame, mask_survey: DataFrame, facility_reports: DataFrame) -> DataFrame:
     """Per surveyed county with reports: survey shares, facilities and their cases, and the
-    mean daily change of deaths. ``changes`` are the county daily changes."""
-    counties = changes.where(F.col("fips").isNotNull()).groupBy("fips").agg(
+    mean daily change of deaths. ``changes`` are the keyed county daily changes: grouped by the same
+    keys, their rows are neither sorted nor shuffled again."""
+    found = changes.where(F.col("fips").isNotNull()).groupBy(*KEY_COLS).agg(
         F.max_by(F.struct("state", "county"), "date").alias("names"),
         F.avg("new_deaths").alias("deaths"),
     )
+    counties = found.select(F.col("k_fips").alias("fips"), "names", "deaths")
     shares = ("never", "rarely", "sometimes", "frequently", "always")
     survey = mask_survey.select(F.col("COUNTYFP").alias("fips"), *[F.col(c.upper()).alias(c) for c in shares])
     counts = {

@@ -88,10 +88,11 @@ def county_daily_changes(county_reports: DataFrame) -> DataFrame:
     NULL on the county's first row or when either value is NULL; negative
     (corrections) and zero changes stay.
     """
-    return _keyed_daily_changes(county_reports).drop(*KEY_COLS)
+    return keyed_daily_changes(county_reports).drop(*KEY_COLS)
 
 
-def _keyed_daily_changes(county_reports: DataFrame) -> DataFrame:
+def keyed_daily_changes(county_reports: DataFrame) -> DataFrame:
+    """The daily changes with the panel's key columns kept, each county's rows together and in order of date."""
     panel = keyed_current_panel(county_reports)
     w = Window.partitionBy(*KEY_COLS).orderBy("date")
     return panel.select(
@@ -117,7 +118,7 @@ def county_rolling_changes(county_reports: DataFrame, days: int = 7) -> DataFram
     series = f"PARTITION BY {', '.join(KEY_COLS)} ORDER BY date RANGE BETWEEN"
     first = F.expr(f"min(date) OVER ({series} UNBOUNDED PRECEDING AND CURRENT ROW)")
     total = F.expr(f"sum(new_cases) OVER ({series} {days - 1} PRECEDING AND CURRENT ROW)")
-    return _keyed_daily_changes(county_reports).select(
+    return keyed_daily_changes(county_reports).select(
         "fips",
         "state",
         "county",

@@ -224,7 +224,7 @@ def county_study_table(spark: SparkSession, base_dir: str) -> DataFrame:
     The unlabelled table is written first, as the mean needs all of it.
     """
     path = run_dir(spark, "county_study_table")
-    changes = county_daily_changes(spark, base_dir)
+    changes = panel.keyed_daily_changes(_t(spark, base_dir, "county_reports"))
     found = feats.county_study(changes, _t(spark, base_dir, "mask_survey"), _t(spark, base_dir, "facility_reports"))
     write_table(found, path)
     found = spark.read.parquet(path)

@@ -74,3 +74,13 @@ def test_rolling_changes_sort_no_more_often_than_daily_changes(spark):
 
     rolling, daily = (_plan(job(spark, base)).count("Sort [") for job in (jobs.county_rolling_changes, jobs.county_daily_changes))
     assert rolling == daily > 0
+
+
+def test_county_study_sorts_no_more_often_than_daily_changes(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from cumulus.operators import features, panel
+
+    tables = study.RawTables.read(spark, base)
+    changes = panel.keyed_daily_changes(tables.county_reports)
+    counties = features.county_study(changes, tables.mask_survey, tables.facility_reports)
+    assert _plan(counties).count("Sort [") == _plan(changes).count("Sort [") > 0
