@@ -33,15 +33,23 @@ def fitting_types(text: Column) -> Column:
     """The types that a value fits, as a bit for each of ``TYPES``; NULL for an empty value.
 
     A whole number fits double too, unless it is beyond bigint, when it fits only double. A
-    date fits timestamp too. White space around a value makes it a string.
+    date fits timestamp too. White space around a value makes it a string. The first character,
+    the length and the place of the first dash leave at most two patterns to try on a value.
     """
+    numeral = (text >= "+") & (text < ":")  # it begins with a sign, a point or a digit
+    dated, day = F.substring(text, 5, 1) == "-", F.length(text) == 10
+    word = (
+        F.when(text.isin("NaN", "Infinity"), _set("double"))
+        .when(F.lower(text).isin("true", "false"), _set("boolean"))
+        .otherwise(F.lit(0))
+    )
     return (
         F.when(text == "", None)
+        .when(~numeral, word)
+        .when(dated & day & text.rlike(DAY) & text.try_cast("date").isNotNull(), _set("date", "timestamp"))
+        .when(dated & ~day & text.rlike(MOMENT) & text.try_cast("timestamp").isNotNull(), _set("timestamp"))
         .when(text.rlike(WHOLE) & text.try_cast("bigint").isNotNull(), _set("bigint", "double"))
-        .when(text.rlike(DECIMAL) | text.isin("NaN", "Infinity", "-Infinity"), _set("double"))
-        .when(text.rlike(DAY) & text.try_cast("date").isNotNull(), _set("date", "timestamp"))
-        .when(text.rlike(MOMENT) & text.try_cast("timestamp").isNotNull(), _set("timestamp"))
-        .when(F.lower(text).isin("true", "false"), _set("boolean"))
+        .when(text.rlike(DECIMAL) | (text == "-Infinity"), _set("double"))
         .when(text.isNotNull(), F.lit(0))
     )
 
@@ -76,10 +84,14 @@ def _values(table: DataFrame, file: str) -> DataFrame:
 
 
 def _measured(values: list[DataFrame]) -> DataFrame:
-    """Types and fill of each file's columns. Only one row a column leaves each task."""
-    return reduce(DataFrame.union, values).groupBy("file", "place").agg(
+    """Types and fill of each file's columns. Only one row a column leaves each task.
+
+    The types of a value are found before the aggregate, which would find them twice.
+    """
+    typed = [v.withColumn("fits", fitting_types(F.col("value"))) for v in values]
+    return reduce(DataFrame.union, typed).groupBy("file", "place").agg(
         F.count("*").alias("row_count"),
-        F.bit_and(fitting_types(F.col("value"))).alias("fits"),
+        F.bit_and("fits").alias("fits"),
         F.count(F.nullif("value", F.lit(""))).alias("filled"),
         F.max(F.length("value")).alias("longest"),
     )

@@ -53,6 +53,7 @@ def test_profile_of_a_delivery(spark, tmp_path):
         ("NaN", "double"), ("1d", ""), ("1,5", ""), (" 1", ""), ("-", ""), ("2020-02-29", "date timestamp"), ("2021-02-29", ""),
         ("2020-02-29 10:11", "timestamp"), ("2020-02-29T10:11:12.123456+01:00", "timestamp"), ("2020-02-29T25:00", ""),
         ("2020", "bigint double"), ("True", "boolean"), ("yes", ""), ("1\n", ""),
+        ("-Infinity", "double"), ("Infinity", "double"), ("1.5e-3", "double"), ("1234-5", ""), ("2020-02-29\n", ""), ("2020-02-29Z", ""),
     ],
 )
 def test_types_that_a_value_fits(spark, value, types):
@@ -72,3 +73,9 @@ def test_one_pass_over_each_file(spark, tmp_path):
     """Types combine within tasks: one partial aggregate for each file, without a sort or a second scan."""
     plan = delivery_profile(spark, {"a": _write(tmp_path, "a.csv", FIRST)})._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan csv") == 1 and "partial_bit_and" in plan and "Sort" not in plan
+
+
+def test_types_of_a_value_are_found_once(spark, tmp_path):
+    """The aggregate reads a finished column, as it would work out an expression twice for each value."""
+    plan = delivery_profile(spark, {"a": _write(tmp_path, "a.csv", FIRST)})._jdf.queryExecution().executedPlan().toString()
+    assert "partial_bit_and(fits" in plan
