@@ -82,6 +82,18 @@ def current_panel(county_reports: DataFrame) -> DataFrame:
     return keyed_current_panel(county_reports).select(*PANEL_COLUMNS)
 
 
+def coded_panel(county_reports: DataFrame, *names: str) -> DataFrame:
+    """The current panel of counties with a fips code: ``fips, date, cases, deaths`` and the ``names`` asked for.
+
+    The code alone identifies these counties. Without the other key columns and names that
+    nobody reads, less is sorted, spilled and shuffled. Reports win as in ``keyed_current_panel``
+    if ``names`` come in its order, state and county.
+    """
+    best = F.max(F.struct("loaded_at", "cases", "deaths", *names)).alias("w")
+    coded = county_reports.where(F.col("fips").isNotNull())
+    return coded.groupBy("fips", "date").agg(best).select("fips", "date", *[f"w.{c}" for c in ("cases", "deaths", *names)])
+
+
 def county_daily_changes(county_reports: DataFrame) -> DataFrame:
     """Per panel row, the change of cases and deaths since the county's previous report.
 

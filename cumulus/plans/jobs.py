@@ -160,7 +160,9 @@ def state_college_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def county_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per surveyed county-day: shares of state cases and deaths, with survey shares."""
     return shares.county_shares(
-        _panel(spark, base_dir), _t(spark, base_dir, "state_reports"), _t(spark, base_dir, "mask_survey")
+        panel.coded_panel(_t(spark, base_dir, "county_reports"), "state", "county"),
+        _t(spark, base_dir, "state_reports"),
+        _t(spark, base_dir, "mask_survey"),
     )
 
 
@@ -262,7 +264,9 @@ def college_report_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _county_state_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return joins.county_state_survey(
-        _panel(spark, base_dir), _t(spark, base_dir, "state_reports"), _t(spark, base_dir, "mask_survey")
+        panel.coded_panel(_t(spark, base_dir, "county_reports"), "state", "county"),
+        _t(spark, base_dir, "state_reports"),
+        _t(spark, base_dir, "mask_survey"),
     )
 
 

@@ -84,3 +84,34 @@ def test_county_study_sorts_no_more_often_than_daily_changes(spark):
     changes = panel.keyed_daily_changes(tables.county_reports)
     counties = features.county_study(changes, tables.mask_survey, tables.facility_reports)
     assert _plan(counties).count("Sort [") == _plan(changes).count("Sort [") > 0
+
+
+def test_county_shares_sort_by_code_and_date_alone(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    from cumulus.plans import jobs
+
+    plan = _plan(jobs.county_shares(spark, base))
+    assert "partial_max(struct(loaded_at" in plan and "k_state" not in plan and "k_county" not in plan
+
+
+def test_coded_panel_is_the_current_panel_of_counties_with_a_code(spark):
+    import datetime as dt
+
+    from cumulus.operators.panel import coded_panel, current_panel
+    from cumulus.sources.schemas import COUNTY_REPORTS
+
+    # Made-up rows for the test: a revision under another state, ties, a copy, and a county without a code.
+    day, early, late = dt.date(2021, 1, 1), dt.datetime(2021, 1, 2), dt.datetime(2021, 1, 3)
+    rows = [
+        (day, "Alder", "Tamarack", 7, 10, 1, "f.csv", early),
+        (day, "Alder", "Umber", 7, 9, None, "f.csv", late),
+        (day, "Birch", "Umber", 8, 5, 1, "f.csv", early),
+        (day, "Cedar", "Umber", 8, 5, 1, "f.csv", early),
+        (day, "Cedar", "Umber", 8, 5, 1, "f.csv", early),
+        (day, "Unknown", "Umber", None, 3, 0, "f.csv", early),
+    ]
+    df = spark.createDataFrame(rows, COUNTY_REPORTS)
+    coded = coded_panel(df, "state", "county")
+    expected = current_panel(df).where("fips IS NOT NULL").select(*coded.columns)
+    assert sorted(map(tuple, coded.collect())) == sorted(map(tuple, expected.collect()))
+    assert coded.count() == 2
