@@ -20,7 +20,7 @@ from cumulus.operators.features import (
     county_features,
     facility_features,
 )
-from cumulus.operators.panel import current_panel, mean_daily_deaths
+from cumulus.operators.panel import coded_panel, mean_daily_deaths
 from cumulus.operators.shares import college_shares, county_shares, facility_rates
 from cumulus.sources.readers import read_table
 
@@ -120,11 +120,10 @@ def label_sweep(feature_table: DataFrame, ks=SWEEP_KS, target: str = "deaths") -
 def study_feature_table(tables: RawTables) -> DataFrame:
     """Feature table straight from the raw tables, through the current county panel.
 
-    No feature needs county names, so they are shuffled only where they identify a county.
+    Only counties with a code have a survey, and no feature needs their names.
     """
-    names = F.when(F.col("fips").isNull(), F.col("county"))
     return state_feature_table(
-        current_panel(tables.county_reports.withColumn("county", names)),
+        coded_panel(tables.county_reports, "state").withColumn("county", F.lit(None).cast("string")),
         tables.state_reports,
         tables.mask_survey,
         tables.college_reports,

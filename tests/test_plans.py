@@ -115,3 +115,9 @@ def test_coded_panel_is_the_current_panel_of_counties_with_a_code(spark):
     expected = current_panel(df).where("fips IS NOT NULL").select(*coded.columns)
     assert sorted(map(tuple, coded.collect())) == sorted(map(tuple, expected.collect()))
     assert coded.count() == 2
+
+
+def test_feature_table_sorts_by_code_and_date_alone(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = _plan(study.study_feature_table(study.RawTables.read(spark, base)))
+    assert "partial_max(struct(loaded_at" in plan and "k_state" not in plan and "k_county" not in plan
